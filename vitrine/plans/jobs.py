@@ -7,8 +7,13 @@ collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.plans import museum_audits as a
+from vitrine.plans import museum_queries as q
+from vitrine.plans import museum_reports as r
 from vitrine.plans.museum_load import MuseumLoad
 
 
@@ -54,3 +59,232 @@ def load_paintings(spark: SparkSession, feed_dir: str) -> DataFrame:
 def load_visits(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Judge the visit feed: key pair, references and the closed-room rule."""
     return _judged(spark, feed_dir, "visit")
+
+
+# Collection and visitor questions over accepted tables.
+
+def _load(spark: SparkSession, feed_dir: str) -> MuseumLoad:
+    return MuseumLoad.from_dir(spark, feed_dir)
+
+
+def sculptures_by_origin(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sculptures by artists whose nationality ends with Afrique."""
+    m = _load(spark, feed_dir)
+    return q.sculptures_by_origin(
+        m.accepted("sculpture"), m.accepted("artwork"), m.accepted("artist"), "Afrique"
+    )
+
+
+def frequent_movements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Movements with at least two accepted artworks, largest first."""
+    return q.frequent_movements(_load(spark, feed_dir).accepted("artwork"), 2)
+
+
+def multi_movement_artists(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Artists with works in at least two movements."""
+    m = _load(spark, feed_dir)
+    return q.multi_movement_artists(m.accepted("artist"), m.accepted("artwork"))
+
+
+def fullest_room_artworks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Titles in the room or rooms holding the most artworks."""
+    return q.fullest_room_artworks(_load(spark, feed_dir).accepted("artwork"))
+
+
+def visitors_of_all_rooms(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visitors who entered every room anyone entered."""
+    m = _load(spark, feed_dir)
+    return q.visitors_of_all_rooms(m.accepted("visitor"), m.accepted("visit"))
+
+
+def visitors_of_every_room(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visitors who entered every accepted room."""
+    m = _load(spark, feed_dir)
+    return q.visitors_of_every_room(m.accepted("visitor"), m.accepted("visit"), m.accepted("room"))
+
+
+def unvisited_rooms(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rooms no accepted visit entered."""
+    m = _load(spark, feed_dir)
+    return q.unvisited_rooms(m.accepted("room"), m.accepted("visit"))
+
+
+def inactive_visitors(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visitors with no accepted visit."""
+    m = _load(spark, feed_dir)
+    return q.inactive_visitors(m.accepted("visitor"), m.accepted("visit"))
+
+
+def returning_visitors(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visitors seen on two or more days."""
+    m = _load(spark, feed_dir)
+    return q.returning_visitors(m.accepted("visitor"), m.accepted("visit"))
+
+
+def visitor_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per-visitor summary of accepted visits."""
+    m = _load(spark, feed_dir)
+    return q.visitor_history(m.accepted("visitor"), m.accepted("visit"))
+
+
+def enriched_visits(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Accepted visits with day, tariff, price and room details."""
+    m = _load(spark, feed_dir)
+    return q.enriched_visits(m.accepted("visit"), m.accepted("visitor"), m.accepted("room"))
+
+
+def audit_subtypes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Accepted artworks with both subtypes or none."""
+    m = _load(spark, feed_dir)
+    return q.audit_subtypes(m.accepted("artwork"), m.accepted("sculpture"), m.accepted("painting"))
+
+
+def movement_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Profile of each accepted movement."""
+    m = _load(spark, feed_dir)
+    return q.movement_summary(
+        m.accepted("movement"), m.accepted("artwork"), m.accepted("sculpture"), m.accepted("painting")
+    )
+
+
+def room_collection_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Profile of each accepted room's collection."""
+    m = _load(spark, feed_dir)
+    return q.room_collection_summary(
+        m.accepted("room"), m.accepted("artwork"), m.accepted("sculpture"), m.accepted("painting")
+    )
+
+
+def artwork_catalog(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Full catalogue of accepted artworks."""
+    m = _load(spark, feed_dir)
+    return q.artwork_catalog(
+        m.accepted("artwork"), m.accepted("room"), m.accepted("artist"), m.accepted("movement"),
+        m.accepted("sculpture"), m.accepted("painting"),
+    )
+
+
+# Attendance and revenue reports.
+
+def daily_visitors(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct visitors per day, 2019-01-01 through 2026-06-30."""
+    m = _load(spark, feed_dir)
+    return r.daily_visitors(m.accepted("visit"), m.accepted("visitor"), r.report_days(spark))
+
+
+def daily_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Ticket revenue per day, 2019-01-01 through 2026-06-30."""
+    m = _load(spark, feed_dir)
+    return r.daily_revenue(m.accepted("visit"), m.accepted("visitor"), r.report_days(spark))
+
+
+def daily_statistics(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The daily report with French labels and report lines."""
+    m = _load(spark, feed_dir)
+    return r.daily_statistics(m.accepted("visit"), m.accepted("visitor"), r.report_days(spark))
+
+
+def statistics_for_day(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The report of 7 December 2025."""
+    m = _load(spark, feed_dir)
+    return r.statistics_for_day(spark, m.accepted("visit"), m.accepted("visitor"), dt.date(2025, 12, 7))
+
+
+def monthly_statistics(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly visitors, visitor-days and revenue."""
+    m = _load(spark, feed_dir)
+    return r.monthly_statistics(spark, m.accepted("visit"), m.accepted("visitor"))
+
+
+def daily_revenue_by_tariff(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Daily visitors and revenue split by tariff."""
+    m = _load(spark, feed_dir)
+    return r.daily_revenue_by_tariff(m.accepted("visit"), m.accepted("visitor"))
+
+
+def busiest_days_with_ties(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The busiest day or days."""
+    m = _load(spark, feed_dir)
+    return r.busiest_days_with_ties(m.accepted("visit"), m.accepted("visitor"), r.report_days(spark))
+
+
+def room_daily_attendance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct visitors per room and day."""
+    return r.room_daily_attendance(_load(spark, feed_dir).accepted("visit"))
+
+
+def room_attendance_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rooms ranked by distinct visitors."""
+    m = _load(spark, feed_dir)
+    return r.room_attendance_ranking(m.accepted("room"), m.accepted("visit"))
+
+
+def daily_visitors_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Estimated distinct visitors per day."""
+    return r.daily_visitors_approx(_load(spark, feed_dir).accepted("visit"), r.report_days(spark))
+
+
+def room_visitors_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Estimated distinct visitors per room."""
+    m = _load(spark, feed_dir)
+    return r.room_visitors_approx(m.accepted("room"), m.accepted("visit"))
+
+
+# Audits of the raw feeds and of a load.
+
+def audit_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Missing values per required column."""
+    return a.audit_not_null(_load(spark, feed_dir).feeds)
+
+
+def audit_widths(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Over-long values per column with a width."""
+    return a.audit_widths(_load(spark, feed_dir).feeds)
+
+
+def audit_domains(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Values outside the room status and tariff lists."""
+    return a.audit_domains(_load(spark, feed_dir).feeds)
+
+
+def audit_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """References to no parent record."""
+    return a.audit_foreign_keys(_load(spark, feed_dir).feeds)
+
+
+def audit_primary_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Keys sent by more than one record."""
+    return a.audit_primary_keys(_load(spark, feed_dir).feeds)
+
+
+def audit_parse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Unreadable date and year texts."""
+    return a.audit_parse(_load(spark, feed_dir).feeds)
+
+
+def audit_visit_key(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visitor and room pairs entered more than once."""
+    return a.audit_visit_key(_load(spark, feed_dir).feeds)
+
+
+def audit_artist_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Artists born after dying."""
+    return a.audit_artist_dates(_load(spark, feed_dir).feeds)
+
+
+def audit_room_open(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visits at the load instant into closed rooms."""
+    m = _load(spark, feed_dir)
+    return a.audit_room_open(m.feeds, m.accepted("room"), m.as_of)
+
+
+def closed_room_same_day(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visits on the load day into closed rooms."""
+    m = _load(spark, feed_dir)
+    return a.closed_room_same_day(m.feeds, m.accepted("room"), m.as_of)
+
+
+def integrity_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rejected records per table and rule of a full load."""
+    m = _load(spark, feed_dir)
+    return a.integrity_audit({t: m.judged(t) for t in m.schema.names})

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.plans import museum_audits as a
 from vitrine.plans import museum_queries as q
 from vitrine.plans import museum_reports as r
+from vitrine.plans import museum_snapshot as s
 from vitrine.plans.museum_load import MuseumLoad
+from vitrine.plans.museum_spec import MUSEUM
+from vitrine.session import new_run_id, shared_dir
+from vitrine.sources.feeds import read_feed
+from vitrine.sources.snapshot import SnapshotStore
 
 
 def _judged(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
@@ -288,3 +293,32 @@ def integrity_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rejected records per table and rule of a full load."""
     m = _load(spark, feed_dir)
     return a.integrity_audit({t: m.judged(t) for t in m.schema.names})
+
+
+# Whole-database jobs that write snapshots into the shared folder.
+
+def _fresh_store(spark: SparkSession) -> SnapshotStore:
+    return SnapshotStore(spark, f"{shared_dir(spark)}/vitrine/museum-{new_run_id()}")
+
+
+def load_museum_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build and publish a snapshot of the eight tables; returns its load counts."""
+    store = _fresh_store(spark)
+    version = s.build_snapshot(store, _load(spark, feed_dir).feeds)
+    return store.extra(version, "load_counts")
+
+
+def cascade_delete(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load a snapshot, apply the removal requests with cascades; returns the deleted rows."""
+    store = _fresh_store(spark)
+    s.build_snapshot(store, _load(spark, feed_dir).feeds)
+    removals = read_feed(spark, feed_dir, s.REMOVAL)
+    return store.extra(s.apply_removals(store, removals), "deleted")
+
+
+def flagship(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run the whole load into a published snapshot, then list sculptures of African artists from it."""
+    store = _fresh_store(spark)
+    version = s.build_snapshot(store, _load(spark, feed_dir).feeds)
+    acc = {t: store.accepted(version, MUSEUM[t]) for t in ("sculpture", "artwork", "artist")}
+    return q.sculptures_by_origin(acc["sculpture"], acc["artwork"], acc["artist"], "Afrique")

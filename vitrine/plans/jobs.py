@@ -15,11 +15,17 @@ from vitrine.plans import museum_audits as a
 from vitrine.plans import museum_queries as q
 from vitrine.plans import museum_reports as r
 from vitrine.plans import museum_snapshot as s
+from vitrine.plans import museum_sql as sql
 from vitrine.plans.museum_load import MuseumLoad
 from vitrine.plans.museum_spec import MUSEUM
 from vitrine.session import new_run_id, shared_dir
 from vitrine.sources.feeds import read_feed
 from vitrine.sources.snapshot import SnapshotStore
+from vitrine.streaming.visit_stream import (
+    DailyStatisticsStream,
+    RoomAttendanceStream,
+    VisitLoadStream,
+)
 
 
 def _judged(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
@@ -322,3 +328,56 @@ def flagship(spark: SparkSession, feed_dir: str) -> DataFrame:
     version = s.build_snapshot(store, _load(spark, feed_dir).feeds)
     acc = {t: store.accepted(version, MUSEUM[t]) for t in ("sculpture", "artwork", "artist")}
     return q.sculptures_by_origin(acc["sculpture"], acc["artwork"], acc["artist"], "Afrique")
+
+
+# Streams over the visit feed, run until the feed folder is consumed.
+
+def _materialized_parents(spark: SparkSession, root: str, feed_dir: str) -> dict[str, DataFrame]:
+    """Accepted visitors and rooms, written once so each micro-batch reads them as tables."""
+    store = SnapshotStore(spark, root)
+    version = store.new_version()
+    m = _load(spark, feed_dir)
+    out = {}
+    for t in ("visitor", "room"):
+        store.write_judged(version, MUSEUM[t], m.judged(t))
+        out[t] = store.accepted(version, MUSEUM[t])
+    return out
+
+
+def _stream_run(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/vitrine/{name}-{new_run_id()}"
+
+
+def visit_load_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the visit feed as a stream with the batch rules; returns every judged row."""
+    run = _stream_run(spark, "visit-stream")
+    parents = _materialized_parents(spark, f"{run}/parents", feed_dir)
+    job = VisitLoadStream(spark, f"{run}/out", parents["visitor"], parents["room"])
+    job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
+    return job.judged().select("seq", "visitor_id", "room_id", "visited_at", "accepted", "reasons")
+
+
+def daily_statistics_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Live daily visitors and revenue from the raw visit stream; returns the stored report."""
+    run = _stream_run(spark, "daily-stream")
+    parents = _materialized_parents(spark, f"{run}/parents", feed_dir)
+    job = DailyStatisticsStream(spark, f"{run}/out", parents["visitor"])
+    job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
+    return job.current()
+
+
+def room_attendance_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Live distinct visitors per room and day from the raw visit stream."""
+    run = _stream_run(spark, "room-stream")
+    job = RoomAttendanceStream(spark, f"{run}/out")
+    job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
+    return job.current()
+
+
+# Daily routines callable by name from SQL.
+
+def sql_daily_routines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Register nbr_visite, recette_journee and statistiques, then call the first two per day."""
+    m = _load(spark, feed_dir)
+    sql.register_daily_routines(spark, m.accepted("visit"), m.accepted("visitor"))
+    return sql.daily_figures_by_sql(spark, r.report_days(spark))

@@ -19,8 +19,11 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PREFIX)
 
 
+def accepted_prelude() -> str:
+    """The common table expressions that state the accepted tables."""
+    return (_HERE / f"{_PREFIX}.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
     """Full SQL text of a query: the accepted-table prelude, then its body."""
-    prefix = (_HERE / f"{_PREFIX}.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
-    return prefix + "\n" + body
+    return accepted_prelude() + "\n" + (_HERE / f"{name}.sql").read_text()

@@ -111,16 +111,21 @@ def distinct_per_group(
 
 
 def approx_distinct_per_group(
-    events: DataFrame, group: list[str], entity: str, rsd: float, count_col: str
+    events: DataFrame, group: list[str], entity: str, lg_config_k: int, count_col: str
 ) -> DataFrame:
-    """Estimated distinct entities per group with HyperLogLog++ at relative error ``rsd``.
+    """Estimated distinct entities per group, from mergeable HyperLogLog sketches.
 
-    Sketches merge map-side and are independent of row order and partitioning,
+    Apache DataSketches HLL sketches (``hll_sketch_agg``) keep an exact list
+    of hashed coupons while a group is small and switch to ``2**lg_config_k``
+    registers as it grows, so small groups come out exact and large ones
+    within about ``1.04 / sqrt(2**lg_config_k)`` relative standard error.
+    Sketches merge map-side and do not depend on row order or partitioning,
     so the estimate costs one small buffer per group instead of a shuffle of
     every (group, entity) pair.
     """
     return (
         events.where(F.col(entity).isNotNull())
         .groupBy(*group)
-        .agg(F.approx_count_distinct(entity, rsd).cast("double").alias(count_col))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(entity, lg_config_k))
+             .cast("double").alias(count_col))
     )

@@ -21,9 +21,9 @@ from vitrine.operators.metrics import (
 from vitrine.operators.relational import rank_descending
 from vitrine.plans.museum_spec import FIRST_DAY, LAST_DAY, TARIFF_PRICES
 
-#: Relative standard error of the distinct-visitor sketches: a 5% error is
-#: five standard errors away, a 10% error ten.
-APPROX_RSD = 0.01
+#: Sketch size of the distinct-visitor estimates: 2**14 registers, a relative
+#: standard error near 0.8%, so a 5% error is six standard errors away.
+APPROX_LG_K = 14
 
 
 def visitor_days(visits: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -141,19 +141,21 @@ def room_attendance_ranking(rooms: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def daily_visitors_approx(
-    visits: DataFrame, days: DataFrame, rsd: float = APPROX_RSD
+    visits: DataFrame, days: DataFrame, lg_config_k: int = APPROX_LG_K
 ) -> DataFrame:
     """Estimated distinct visitors per day; an empty day gives exactly 0."""
     per_day = visits.select("visitor_id", calendar_day("visited_at").alias("day"))
-    est = approx_distinct_per_group(per_day, ["day"], "visitor_id", rsd, "estimated_visitors")
+    est = approx_distinct_per_group(per_day, ["day"], "visitor_id", lg_config_k, "estimated_visitors")
     return days.join(est, "day", "left").select(
         "day", F.coalesce("estimated_visitors", F.lit(0.0)).alias("estimated_visitors")
     )
 
 
-def room_visitors_approx(rooms: DataFrame, visits: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def room_visitors_approx(
+    rooms: DataFrame, visits: DataFrame, lg_config_k: int = APPROX_LG_K
+) -> DataFrame:
     """Estimated distinct visitors per room; a room with no visit gives exactly 0."""
-    est = approx_distinct_per_group(visits, ["room_id"], "visitor_id", rsd, "estimated_visitors")
+    est = approx_distinct_per_group(visits, ["room_id"], "visitor_id", lg_config_k, "estimated_visitors")
     return rooms.select("room_id").join(est, "room_id", "left").select(
         "room_id", F.coalesce("estimated_visitors", F.lit(0.0)).alias("estimated_visitors")
     )

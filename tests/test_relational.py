@@ -71,3 +71,11 @@ def test_rank_descending_shares_ties(spark):
     df = _df(spark, [("a", 5), ("b", 9), ("c", 5), ("d", 1)], "k string, v long")
     assert {r["k"]: r["rank"] for r in rank_descending(df, "v").collect()} == \
         {"b": 1, "a": 2, "c": 2, "d": 4}
+
+
+def test_rows_with_max_both_ways(spark):
+    from vitrine.operators.relational import rows_with_max
+
+    df = _df(spark, [("a", 3), ("b", 7), ("c", 7), ("d", None)], "k string, v long")
+    for few in (False, True):
+        assert sorted(r["k"] for r in rows_with_max(df, "v", few).collect()) == ["b", "c"]

@@ -51,8 +51,12 @@ def multi_movement_artists(artists: DataFrame, artworks: DataFrame) -> DataFrame
 
 
 def fullest_room_artworks(artworks: DataFrame) -> DataFrame:
-    """Titles of the artworks in the room or rooms holding the most artworks."""
-    return rows_of_top_groups(artworks, "room_id").select("title")
+    """Titles of the artworks in the room or rooms holding the most artworks.
+
+    Rooms are a fixed, small set, so the largest count is taken over the
+    per-room counts in one window rather than by a second pass over artworks.
+    """
+    return rows_of_top_groups(artworks, "room_id", few_groups=True).select("title")
 
 
 def visitors_of_all_rooms(visitors: DataFrame, visits: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from vitrine.operators.metrics import (
     monthly_totals,
     priced_entity_days,
 )
-from vitrine.operators.relational import rank_descending
+from vitrine.operators.relational import rank_descending, rows_with_max
 from vitrine.plans.museum_spec import FIRST_DAY, LAST_DAY, TARIFF_PRICES
 
 #: Sketch size of the distinct-visitor estimates: 2**14 registers, a relative
@@ -112,9 +112,8 @@ def daily_revenue_by_tariff(visits: DataFrame, visitors: DataFrame) -> DataFrame
 
 def busiest_days_with_ties(visits: DataFrame, visitors: DataFrame, days: DataFrame) -> DataFrame:
     """The day or days with the most distinct visitors, every tie kept."""
-    daily = daily_visitors(visits, visitors, days)
-    most = daily.agg(F.max("visitors")).scalar()
-    return daily.where(F.col("visitors") == most)
+    # The days are bounded by the calendar, so one window finds the maximum.
+    return rows_with_max(daily_visitors(visits, visitors, days), "visitors", few_rows=True)
 
 
 def room_daily_attendance(visits: DataFrame) -> DataFrame:

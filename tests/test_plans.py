@@ -40,7 +40,11 @@ def test_suffix_filter_reaches_the_scan_of_a_stored_snapshot(spark, scratch):
     assert "PartitionFilters: [isnotnull(accepted" in plan
 
 
-def test_feeds_read_only_needed_columns(spark):
+def test_scans_read_only_needed_columns(spark):
+    # From the stored visit table, the attendance count needs neither seq nor reasons.
     plan = _plan(jobs.room_daily_attendance(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<tariff" not in plan
+    assert "ReadSchema: struct<visitor_id:string,room_id:string,visited_at:timestamp_ntz>" in plan
+    assert "PartitionFilters: [isnotnull(accepted" in plan
+    # The raw-feed audit of visit keys reads the four feed columns and nothing else.
+    plan = _plan(jobs.audit_visit_key(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<seq:bigint,visitor_id:string,room_id:string,visited_at:timestamp_ntz>" in plan

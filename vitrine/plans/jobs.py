@@ -1,8 +1,10 @@
 """Museum jobs over a directory of raw feeds: one function per query, taking (spark, feed_dir).
 
-Each function reads the raw feeds it needs with their declared schemas,
-judges them as the loads do and returns a lazy DataFrame; nothing is
-collected to the driver.
+Audits of raw feeds read the feeds with their declared schemas. Every other
+question is answered from the published snapshot of the feed folder (see
+:mod:`vitrine.plans.museum_catalog`): the first job to need it judges the
+eight feeds and publishes the accepted tables, later jobs read them. Each
+function returns a DataFrame; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from vitrine.plans import museum_queries as q
 from vitrine.plans import museum_reports as r
 from vitrine.plans import museum_snapshot as s
 from vitrine.plans import museum_sql as sql
+from vitrine.plans.museum_catalog import StoredMuseum, stored_museum
 from vitrine.plans.museum_load import MuseumLoad
-from vitrine.plans.museum_spec import MUSEUM
 from vitrine.session import new_run_id, shared_dir
 from vitrine.sources.feeds import read_feed
 from vitrine.sources.snapshot import SnapshotStore
@@ -29,7 +31,7 @@ from vitrine.streaming.visit_stream import (
 
 
 def _judged(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
-    return MuseumLoad.from_dir(spark, feed_dir).judged(table)
+    return stored_museum(spark, feed_dir).judged(table)
 
 
 def load_rooms(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -74,8 +76,12 @@ def load_visits(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # Collection and visitor questions over accepted tables.
 
-def _load(spark: SparkSession, feed_dir: str) -> MuseumLoad:
-    return MuseumLoad.from_dir(spark, feed_dir)
+def _load(spark: SparkSession, feed_dir: str) -> StoredMuseum:
+    return stored_museum(spark, feed_dir)
+
+
+def _feeds(spark: SparkSession, feed_dir: str):
+    return MuseumLoad.from_dir(spark, feed_dir).feeds
 
 
 def sculptures_by_origin(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -245,42 +251,42 @@ def room_visitors_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def audit_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Missing values per required column."""
-    return a.audit_not_null(_load(spark, feed_dir).feeds)
+    return a.audit_not_null(_feeds(spark, feed_dir))
 
 
 def audit_widths(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Over-long values per column with a width."""
-    return a.audit_widths(_load(spark, feed_dir).feeds)
+    return a.audit_widths(_feeds(spark, feed_dir))
 
 
 def audit_domains(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Values outside the room status and tariff lists."""
-    return a.audit_domains(_load(spark, feed_dir).feeds)
+    return a.audit_domains(_feeds(spark, feed_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """References to no parent record."""
-    return a.audit_foreign_keys(_load(spark, feed_dir).feeds)
+    return a.audit_foreign_keys(_feeds(spark, feed_dir))
 
 
 def audit_primary_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Keys sent by more than one record."""
-    return a.audit_primary_keys(_load(spark, feed_dir).feeds)
+    return a.audit_primary_keys(_feeds(spark, feed_dir))
 
 
 def audit_parse(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Unreadable date and year texts."""
-    return a.audit_parse(_load(spark, feed_dir).feeds)
+    return a.audit_parse(_feeds(spark, feed_dir))
 
 
 def audit_visit_key(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Visitor and room pairs entered more than once."""
-    return a.audit_visit_key(_load(spark, feed_dir).feeds)
+    return a.audit_visit_key(_feeds(spark, feed_dir))
 
 
 def audit_artist_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Artists born after dying."""
-    return a.audit_artist_dates(_load(spark, feed_dir).feeds)
+    return a.audit_artist_dates(_feeds(spark, feed_dir))
 
 
 def audit_room_open(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -310,38 +316,36 @@ def _fresh_store(spark: SparkSession) -> SnapshotStore:
 def load_museum_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and publish a snapshot of the eight tables; returns its load counts."""
     store = _fresh_store(spark)
-    version = s.build_snapshot(store, _load(spark, feed_dir).feeds)
+    version = s.build_snapshot(store, _feeds(spark, feed_dir))
     return store.extra(version, "load_counts")
 
 
 def cascade_delete(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Load a snapshot, apply the removal requests with cascades; returns the deleted rows."""
-    store = _fresh_store(spark)
-    s.build_snapshot(store, _load(spark, feed_dir).feeds)
+    """Apply the removal requests with cascades to the published snapshot; returns the deleted rows.
+
+    The surviving tables go to a new snapshot in a store of their own, so the
+    feed folder's published snapshot stays as it was.
+    """
+    m = _load(spark, feed_dir)
+    target = _fresh_store(spark)
     removals = read_feed(spark, feed_dir, s.REMOVAL)
-    return store.extra(s.apply_removals(store, removals), "deleted")
+    return target.extra(s.apply_removals(m.store, removals, m.version, target), "deleted")
 
 
 def flagship(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run the whole load into a published snapshot, then list sculptures of African artists from it."""
-    store = _fresh_store(spark)
-    version = s.build_snapshot(store, _load(spark, feed_dir).feeds)
-    acc = {t: store.accepted(version, MUSEUM[t]) for t in ("sculpture", "artwork", "artist")}
-    return q.sculptures_by_origin(acc["sculpture"], acc["artwork"], acc["artist"], "Afrique")
+    m = _load(spark, feed_dir)
+    return q.sculptures_by_origin(
+        m.accepted("sculpture"), m.accepted("artwork"), m.accepted("artist"), "Afrique"
+    )
 
 
 # Streams over the visit feed, run until the feed folder is consumed.
 
-def _materialized_parents(spark: SparkSession, root: str, feed_dir: str) -> dict[str, DataFrame]:
-    """Accepted visitors and rooms, written once so each micro-batch reads them as tables."""
-    store = SnapshotStore(spark, root)
-    version = store.new_version()
+def _stored_parents(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
+    """Accepted visitors and rooms as written tables, so each micro-batch reads them cheaply."""
     m = _load(spark, feed_dir)
-    out = {}
-    for t in ("visitor", "room"):
-        store.write_judged(version, MUSEUM[t], m.judged(t))
-        out[t] = store.accepted(version, MUSEUM[t])
-    return out
+    return {t: m.accepted(t) for t in ("visitor", "room")}
 
 
 def _stream_run(spark: SparkSession, name: str) -> str:
@@ -351,7 +355,7 @@ def _stream_run(spark: SparkSession, name: str) -> str:
 def visit_load_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the visit feed as a stream with the batch rules; returns every judged row."""
     run = _stream_run(spark, "visit-stream")
-    parents = _materialized_parents(spark, f"{run}/parents", feed_dir)
+    parents = _stored_parents(spark, feed_dir)
     job = VisitLoadStream(spark, f"{run}/out", parents["visitor"], parents["room"])
     job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
     return job.judged().select("seq", "visitor_id", "room_id", "visited_at", "accepted", "reasons")
@@ -360,7 +364,7 @@ def visit_load_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
 def daily_statistics_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Live daily visitors and revenue from the raw visit stream; returns the stored report."""
     run = _stream_run(spark, "daily-stream")
-    parents = _materialized_parents(spark, f"{run}/parents", feed_dir)
+    parents = _stored_parents(spark, feed_dir)
     job = DailyStatisticsStream(spark, f"{run}/out", parents["visitor"])
     job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
     return job.current()

@@ -84,19 +84,25 @@ def requested_keys(removals: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def apply_removals(store: SnapshotStore, removals: DataFrame, version: str | None = None) -> str:
+def apply_removals(
+    store: SnapshotStore, removals: DataFrame, version: str | None = None,
+    target: SnapshotStore | None = None,
+) -> str:
     """Delete the requested rows and everything that depends on them, into a new snapshot.
 
-    Deleted rows of each table are written first and read back before its
-    children use them; survivors are then the accepted rows minus the
-    deleted ones, by sequence number. Returns the new version, whose
-    ``deleted`` table lists (table_name, seq) of every deleted row.
+    Reads ``version`` (by default the current one) of ``store`` and writes
+    the new snapshot into ``target`` (by default ``store`` itself). Deleted
+    rows of each table are written first and read back before its children
+    use them; survivors are then the accepted rows minus the deleted ones, by
+    sequence number. Returns the new version, whose ``deleted`` table lists
+    (table_name, seq) of every deleted row.
     """
     old = version or store.current_version()
     if old is None:
         raise ValueError("no published snapshot to delete from")
+    source, store = store, target or store
     new = store.new_version()
-    tables = {t: store.accepted(old, MUSEUM[t]) for t in TABLE_ORDER}
+    tables = {t: source.accepted(old, MUSEUM[t]) for t in TABLE_ORDER}
 
     def settle(name: str, rows: DataFrame) -> DataFrame:
         store.write_extra(new, f"deleted_rows/{name}", rows)
@@ -110,7 +116,7 @@ def apply_removals(store: SnapshotStore, removals: DataFrame, version: str | Non
             F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("accepted"),
         )
         store.write_judged(new, spec, kept)
-    store.write_rejected(new, store.rejected(old))
+    store.write_rejected(new, source.rejected(old))
     store.write_extra(new, "deleted", _union([
         gone[t].select(F.lit(t).alias("table_name"), F.col("seq")) for t in TABLE_ORDER
     ]))

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.lookup import lookup
 from vitrine.spec import Schema
 
 
@@ -46,8 +47,8 @@ def deleted_rows(
             key_alias, flag = f"__gone_key_{ref.column}", f"__gone_{ref.column}"
             parent_gone = gone[ref.parent].select(
                 F.col(ref.parent_key).alias(key_alias), F.lit(True).alias(flag)
-            )
-            df = df.join(parent_gone, F.col(ref.column) == F.col(key_alias), "left").drop(key_alias)
+            ).distinct()
+            df = lookup(df, ref.column, parent_gone, key_alias, spec.sequence)
             hits.append(F.col(flag).isNotNull())
         if not hits:
             rows = tables[name].limit(0)

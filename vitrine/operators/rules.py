@@ -7,7 +7,8 @@ is empty. Rules run in three tiers:
 1. row-local rules (``not_null``, ``width``, ``domain``, ``parse`` and custom
    checks such as a date order) in one projection;
 2. references, as one left join per foreign key against the accepted parent
-   keys, plus checks that need a parent column (a looked-up status);
+   keys, plus checks that need a parent column (a looked-up status); NULL
+   references are spread over many partitions (see :mod:`lookup`);
 3. the primary key: among records that broke nothing else, the smallest
    sequence number of each key wins and later ones get ``primary_key``.
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import parse_dmy_date
 from vitrine.functions.numbers import is_digit_run, parse_year, year_too_wide
 from vitrine.functions.text import empty_as_null, longer_than
+from vitrine.operators.lookup import lookup
 from vitrine.spec import TableSpec
 
 NOT_NULL = "not_null"
@@ -193,10 +195,10 @@ def _judge_tiers(
         key_alias = f"__key_{ref.column}"
         found = f"__found_{ref.column}"
         extra = [F.col(p).alias(_looked_up(ref.column, p)) for p in wanted.get(ref.column, [])]
-        lookup = parents[ref.parent].select(
+        parent = parents[ref.parent].select(
             F.col(ref.parent_key).alias(key_alias), F.lit(True).alias(found), *extra
         )
-        df = df.join(lookup, F.col(ref.column) == F.col(key_alias), "left").drop(key_alias)
+        df = lookup(df, ref.column, parent, key_alias, seq)
         found_flags.append(F.col(ref.column).isNotNull() & F.col(found).isNull())
     later = []
     if found_flags:

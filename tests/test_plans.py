@@ -48,3 +48,23 @@ def test_scans_read_only_needed_columns(spark):
     # The raw-feed audit of visit keys reads the four feed columns and nothing else.
     plan = _plan(jobs.audit_visit_key(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<seq:bigint,visitor_id:string,room_id:string,visited_at:timestamp_ntz>" in plan
+
+
+def test_stored_visits_are_clustered_by_time(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from vitrine.plans.museum_load import MuseumLoad
+    from vitrine.plans.museum_snapshot import build_snapshot
+    from vitrine.plans.museum_spec import MUSEUM
+    from vitrine.sources.snapshot import SnapshotStore
+
+    store = SnapshotStore(spark, scratch)
+    version = build_snapshot(store, MuseumLoad.from_dir(spark, data_dir("sf0.01")).feeds)
+    spans = (store.accepted(version, MUSEUM["visit"])
+             .groupBy(F.input_file_name().alias("f"))
+             .agg(F.min("visited_at").alias("lo"), F.max("visited_at").alias("hi"))
+             .collect())
+    assert len(spans) > 1
+    ordered = sorted(spans, key=lambda r: r["lo"])
+    # Files cover disjoint, consecutive spans of time.
+    assert all(a["hi"] <= b["lo"] for a, b in zip(ordered, ordered[1:]))

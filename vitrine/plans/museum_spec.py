@@ -117,6 +117,7 @@ VISIT = TableSpec(
         Reference("room_id", "room", "room_id"),
     ),
     checks=("room_closed",),
+    cluster_by=("visited_at",),
 )
 
 MUSEUM = Schema((ROOM, MOVEMENT, ARTIST, VISITOR, ARTWORK, SCULPTURE, PAINTING, VISIT))
@@ -125,6 +126,15 @@ MUSEUM = Schema((ROOM, MOVEMENT, ARTIST, VISITOR, ARTWORK, SCULPTURE, PAINTING,
 TABLE_ORDER = ("room", "movement", "artist", "visitor", "artwork", "sculpture", "painting", "visit")
 
 
+def current_instant() -> dt.datetime:
+    """Local museum time now, cut to the second: take it once per job and pass it as ``as_of``.
+
+    Reading the clock once removes the race between several reads of it
+    during one load.
+    """
+    return dt.datetime.now().replace(microsecond=0)
+
+
 def ntz_literal(instant: dt.datetime) -> Column:
     """A zone-less timestamp literal; text is cast so no session time zone applies."""
     return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -53,10 +53,18 @@ class SnapshotStore:
         return f"{self.root}/snapshots/{version}/{table}"
 
     def write_judged(self, version: str, spec: TableSpec, judged: DataFrame) -> None:
-        """Write judged rows once, split by verdict into two partitions."""
-        cols = [spec.sequence, *spec.columns, "reasons", "accepted"]
-        (judged.select(*cols).write.mode("errorifexists")
-         .partitionBy("accepted").parquet(self.table_path(version, spec.name)))
+        """Write judged rows once, split by verdict into two partitions.
+
+        A table with ``cluster_by`` columns is range-partitioned on them first
+        (boundaries from a sample, so no hot range), which keeps each file to
+        a narrow span of values: a filter on one day of visits then skips
+        every other file from its Parquet statistics.
+        """
+        rows = judged.select(spec.sequence, *spec.columns, "reasons", "accepted")
+        if spec.cluster_by:
+            rows = rows.repartitionByRange(*spec.cluster_by)
+        rows.write.mode("errorifexists").partitionBy("accepted").parquet(
+            self.table_path(version, spec.name))
 
     def judged(self, version: str, spec: TableSpec) -> DataFrame:
         """Every stored row of a table with ``accepted`` and ``reasons``."""

@@ -64,7 +64,9 @@ class TableSpec:
     """A table: its columns, primary key and foreign keys.
 
     ``sequence`` names the feed column that orders records by arrival; the
-    first valid record of a key wins.
+    first valid record of a key wins. ``cluster_by`` names columns whose
+    values should stay close together in stored files (a range partitioning
+    at write time), so filters on them skip whole files.
     """
 
     name: str
@@ -73,6 +75,7 @@ class TableSpec:
     references: tuple[Reference, ...] = ()
     sequence: str = "seq"
     checks: tuple[str, ...] = field(default=())
+    cluster_by: tuple[str, ...] = ()
 
     def field(self, name: str) -> Field:
         for f in self.fields:

@@ -1,5 +1,8 @@
 """Cascading deletes through written snapshots."""
 
+# The rows below are made up for the tests; their dirty values (padding, wrong case,
+# impossible dates, unknown keys) are deliberate.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,5 +1,8 @@
 """Load rules on small hand-made feeds, including the odd cases a bulk load must get right."""
 
+# The rows below are made up for the tests; their dirty values (padding, wrong case,
+# impossible dates, unknown keys) are deliberate.
+
 import datetime as dt
 
 from conftest import load_of, verdicts

@@ -1,5 +1,8 @@
 """Daily and monthly figures: one charge per visitor and day, zeros for empty days."""
 
+# The rows below are made up for the tests; their dirty values (padding, wrong case,
+# impossible dates, unknown keys) are deliberate.
+
 import datetime as dt
 
 from vitrine.operators.metrics import calendar

@@ -1,5 +1,8 @@
 """Division, largest groups with ties, multi-valued keys and >= ALL on small inputs."""
 
+# The rows below are made up for the tests; their dirty values (padding, wrong case,
+# impossible dates, unknown keys) are deliberate.
+
 from vitrine.operators.relational import compare_all, divide, multi_valued, rank_descending, \
     rows_of_top_groups
 from vitrine.plans import museum_queries as q

@@ -1,5 +1,8 @@
 """The daily routines called by name from SQL text."""
 
+# The rows below are made up for the tests; their dirty values (padding, wrong case,
+# impossible dates, unknown keys) are deliberate.
+
 import datetime as dt
 
 from vitrine.plans.museum_sql import register_daily_routines

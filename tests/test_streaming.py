@@ -1,5 +1,8 @@
 """Streams over a folder of visit files: micro-batches, restarts and redelivered copies."""
 
+# The rows below are made up for the tests; their dirty values (padding, wrong case,
+# impossible dates, unknown keys) are deliberate.
+
 import datetime as dt
 import os
 

@@ -385,3 +385,17 @@ def sql_daily_routines(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = _load(spark, feed_dir)
     sql.register_daily_routines(spark, m.accepted("visit"), m.accepted("visitor"))
     return sql.daily_figures_by_sql(spark, r.report_days(spark))
+
+
+def weekday_attendance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Attendance and revenue by weekday over the report calendar."""
+    m = _load(spark, feed_dir)
+    return r.weekday_attendance(m.accepted("visit"), m.accepted("visitor"), r.report_days(spark))
+
+
+def artist_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Profile of each accepted artist's works."""
+    m = _load(spark, feed_dir)
+    return q.artist_summary(
+        m.accepted("artist"), m.accepted("artwork"), m.accepted("sculpture"), m.accepted("painting")
+    )

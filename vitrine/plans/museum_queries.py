@@ -231,3 +231,30 @@ def artwork_catalog(
             "artist_id", "artist_name", "nationality", "movement", "period", "material", "technique",
         )
     )
+
+
+def artist_summary(
+    artists: DataFrame, artworks: DataFrame, sculptures: DataFrame, paintings: DataFrame
+) -> DataFrame:
+    """Per artist: artworks, rooms and movements they appear in, sculptures and paintings.
+
+    Artists with no artwork appear with zeros.
+    """
+    flagged = _subtype_flags(
+        artworks.select("artwork_id", "artist_id", "room_id", "movement"), sculptures, paintings
+    )
+    per_artist = (
+        flagged.where(F.col("artist_id").isNotNull())
+        .groupBy("artist_id")
+        .agg(
+            F.count(F.lit(1)).alias("artworks"),
+            F.countDistinct("room_id").alias("rooms"),
+            F.countDistinct("movement").alias("movements"),
+            F.count(F.when(F.col("has_sculpture"), 1)).alias("sculptures"),
+            F.count(F.when(F.col("has_painting"), 1)).alias("paintings"),
+        )
+    )
+    out = artists.select("artist_id", "name", "nationality").join(per_artist, "artist_id", "left")
+    for c in ("artworks", "rooms", "movements", "sculptures", "paintings"):
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+    return out

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import calendar_day, french_long_date
+from vitrine.functions.dates import FRENCH_WEEKDAYS, calendar_day, french_long_date
 from vitrine.functions.text import concat_text
 from vitrine.operators.metrics import (
     approx_distinct_per_group,
@@ -158,3 +158,27 @@ def room_visitors_approx(
     return rooms.select("room_id").join(est, "room_id", "left").select(
         "room_id", F.coalesce("estimated_visitors", F.lit(0.0)).alias("estimated_visitors")
     )
+
+
+def weekday_attendance(visits: DataFrame, visitors: DataFrame, days: DataFrame) -> DataFrame:
+    """Per weekday (1 Monday to 7 Sunday): calendar days, visitor-days, revenue and daily average.
+
+    Built on the daily figures, so empty days count in the average with 0.
+    """
+    daily = daily_statistics_figures(visits, visitors, days)
+    weekday = (F.weekday("day") + 1).alias("weekday")
+    names = F.array(*[F.lit(w) for w in FRENCH_WEEKDAYS])
+    return (
+        daily.groupBy(weekday)
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("visitors").cast("bigint").alias("visitor_days"),
+            F.sum("revenue").cast("bigint").alias("revenue"),
+        )
+        .select(
+            F.col("weekday").cast("int"),
+            F.element_at(names, F.col("weekday")).alias("weekday_label"),
+            "days", "visitor_days", "revenue",
+            (F.col("visitor_days") / F.col("days")).alias("average_visitors"),
+        )
+    )

@@ -163,8 +163,9 @@ def room_closed_check(as_of: dt.datetime = LOAD_INSTANT, by_day: bool = False) -
 
 
 def checks_for(table: str, as_of: dt.datetime = LOAD_INSTANT) -> list[Check]:
-    """The business rules of a museum table beyond its spec."""
-    return {
-        "artist": [date_order_check()],
-        "visit": [room_closed_check(as_of)],
-    }.get(table, [])
+    """The business rules a museum table's spec names, built for one load instant."""
+    builders = {
+        "date_order": date_order_check,
+        "room_closed": lambda: room_closed_check(as_of),
+    }
+    return [builders[name]() for name in MUSEUM[table].checks]

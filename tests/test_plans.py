@@ -68,3 +68,54 @@ def test_stored_visits_are_clustered_by_time(spark, scratch):
     ordered = sorted(spans, key=lambda r: r["lo"])
     # Files cover disjoint, consecutive spans of time.
     assert all(a["hi"] <= b["lo"] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_hot_reference_is_split_by_adaptive_execution(spark):
+    # Made-up visits where one visitor holds a third of all rows; broadcasts are
+    # disabled and skew thresholds lowered so the small test data counts as skewed.
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from vitrine.operators.rules import judge
+    from vitrine.plans.museum_spec import VISIT, checks_for
+
+    n = 60000
+    visits = spark.range(n).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("V0"))
+        .otherwise(F.concat(F.lit("V"), (F.col("id") % 5000).cast("string"))).alias("visitor_id"),
+        F.concat(F.lit("SAL"), (F.col("id") % 7).cast("string")).alias("room_id"),
+        F.lit(dt.datetime(2024, 1, 1, 10)).cast("timestamp_ntz").alias("visited_at"),
+    )
+    visitors = spark.range(5000).select(
+        F.col("id").alias("seq"), F.concat(F.lit("V"), F.col("id").cast("string")).alias("visitor_id"),
+        F.lit("NORMAL").alias("tariff"))
+    rooms = spark.range(7).select(
+        F.col("id").alias("seq"), F.concat(F.lit("SAL"), F.col("id").cast("string")).alias("room_id"),
+        F.lit("x").alias("name"), F.lit("OUVERTE").alias("status"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        judged = judge(visits, VISIT, {"visitor": visitors, "room": rooms}, checks_for("visit"))
+        rows = judged.collect()
+        plan = _plan(judged)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == n
+    pairs = {("V0" if i % 3 == 0 else f"V{i % 5000}", f"SAL{i % 7}") for i in range(n)}
+    assert sum(1 for r in rows if r["accepted"]) == len(pairs)
+    assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,7 +98,8 @@ class SnapshotStore:
         """The latest published version, or None before the first publish."""
         try:
             log = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{self.root}/published")
-        except Exception:
+        except AnalysisException:
+            # Nothing has been published under this root yet.
             return None
         top = log.agg(F.max("version")).first()
         return top[0] if top else None

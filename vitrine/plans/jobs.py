@@ -22,6 +22,7 @@ from vitrine.plans.museum_catalog import StoredMuseum, stored_museum
 from vitrine.plans.museum_load import MuseumLoad
 from vitrine.session import new_run_id, shared_dir
 from vitrine.sources.feeds import read_feed
+from vitrine.sources.keyed_table import KeyedTable
 from vitrine.sources.snapshot import SnapshotStore
 from vitrine.streaming.visit_stream import (
     DailyStatisticsStream,
@@ -196,9 +197,14 @@ def daily_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def daily_statistics(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The daily report with French labels and report lines."""
+    """The daily report with French labels and report lines, written as a table keyed by day."""
     m = _load(spark, feed_dir)
-    return r.daily_statistics(m.accepted("visit"), m.accepted("visitor"), r.report_days(spark))
+    report = r.daily_statistics(m.accepted("visit"), m.accepted("visitor"), r.report_days(spark))
+    table = KeyedTable(spark, f"{shared_dir(spark)}/vitrine/daily-report-{new_run_id()}",
+                       r.DAILY_REPORT_SCHEMA, ["day"])
+    table.create()
+    table.merge(0, report)
+    return table.current()
 
 
 def statistics_for_day(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.functions.dates import FRENCH_WEEKDAYS, calendar_day, french_long_date
 from vitrine.functions.text import concat_text
@@ -21,6 +22,15 @@ from vitrine.operators.metrics import (
 from vitrine.operators.relational import rank_descending, rows_with_max
 from vitrine.plans.museum_spec import FIRST_DAY, LAST_DAY, TARIFF_PRICES
 
+#: Columns of the stored daily report, keyed by day.
+DAILY_REPORT_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType(), False),
+    T.StructField("day_label", T.StringType(), False),
+    T.StructField("visitors", T.LongType(), False),
+    T.StructField("revenue", T.LongType(), False),
+    T.StructField("report_text", T.StringType(), False),
+])
+
 #: Sketch size of the distinct-visitor estimates: 2**14 registers, a relative
 #: standard error near 0.8%, so a 5% error is six standard errors away.
 APPROX_LG_K = 14

@@ -6,8 +6,8 @@ later questions from the written accepted tables. Written tables also carry
 true sizes, so Spark broadcasts a parent only when it really is small.
 
 The snapshot is found again by a fingerprint of the feed files (path, size,
-modification time, taken from Spark's file metadata), the load instant and
-the library's own source. Any change to the feeds or to the rules leads to a
+modification time, listed by Spark's binary-file source), the load instant
+and the library's own source. Any change to the feeds or to the rules leads to a
 new folder and a fresh load; nothing stale is ever read.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitrine.plans.museum_snapshot import REMOVAL, build_snapshot
 from vitrine.plans.museum_spec import LOAD_INSTANT, MUSEUM
 from vitrine.session import shared_dir
-from vitrine.sources.feeds import read_feed
+from vitrine.sources.feeds import feed_path, read_feed
 from vitrine.sources.snapshot import SnapshotStore
 from vitrine.spec import Schema
 
@@ -42,19 +42,17 @@ _CODE = _code_fingerprint()
 
 
 def feed_fingerprint(spark: SparkSession, feed_dir: str) -> str:
-    """A digest of the feed files' paths, sizes and modification times (one small job)."""
-    parts = [
-        read_feed(spark, feed_dir, spec).select(
-            F.lit(spec.name).alias("table_name"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_modification_time").cast("string").alias("modified"),
-        ).distinct()
-        for spec in (*MUSEUM.tables, REMOVAL)
-    ]
-    files = parts[0]
-    for p in parts[1:]:
-        files = files.unionByName(p)
+    """A digest of the feed files' paths, sizes and modification times.
+
+    Spark's binary-file source lists one row per file; with its content
+    column pruned no data is read, so the cost follows the number of files,
+    not the number of records.
+    """
+    paths = [feed_path(feed_dir, spec.name) for spec in (*MUSEUM.tables, REMOVAL)]
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        .select("path", "length", F.col("modificationTime").cast("string"))
+    )
     listing = sorted(tuple(str(v) for v in r) for r in files.collect())
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 

@@ -7,10 +7,14 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.chat_format import read_turns, rendered_conversations, unescaped
 from vitrine.llm.decontamination import benchmark_hits
+from vitrine.llm.license_scan import license_places
+from vitrine.llm.mixing import source_mix
+from vitrine.llm.url_reputation import judged_urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +30,54 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in each document, with the places of the names."""
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    names = F.filter("places", lambda p: p["name"])
+    return (
+        license_places(_table(spark, folder, "documents"))
+        .withColumn("names", names)
+        .select(
+            "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+            F.array_min("names.start").alias("first_word"), F.array_max("names.start").alias("last_word"),
+            labels(F.col("names")).alias("base_labels"), labels(F.col("places")).alias("labels"),
+            F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
+        )
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Render whole-message logs (conv_id, turn, role, text) and digest what is read back from the result.
+
+    Every row is a turn of its own, by turn, then role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    events = conversations.select(
+        "conv_id", F.row_number().over(order).alias("seq"), F.lit("message").alias("kind"), "role", "text"
+    ).withColumn("message", F.col("seq"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescaped(s["text"])), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return (
+        rendered_conversations(events)
+        .select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), loss.alias("loss"))
+        .select(
+            "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(said).alias("turns_sha256"),
+            F.char_length("loss").cast("long").alias("loss_chars"), digest(F.col("loss")).alias("loss_sha256"),
+            F.char_length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats counted."""
+    return source_mix(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, and whether rules or its host's reputation allow it."""
+    return judged_urls(_table(spark, folder, "pages"))

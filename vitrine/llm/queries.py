@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.chat_format import read_turns, rendered_conversations, unescaped
 from vitrine.llm.decontamination import benchmark_hits
+from vitrine.llm.language_id import recognised, train_language_model
 from vitrine.llm.license_scan import license_places
 from vitrine.llm.mixing import source_mix
+from vitrine.llm.nearest_vectors import nearest_vectors
 from vitrine.llm.url_reputation import judged_urls
 
 
@@ -81,3 +83,17 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, and whether rules or its host's reputation allow it."""
     return judged_urls(_table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document. A quarter of the documents, by crc32 of the id, is held out of training."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_language_model(documents.where(~held_out))
+    return recognised(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))

@@ -68,35 +68,35 @@ def _strength() -> Column:
     return 1 / F.least(F.greatest(r, F.lit(0.001)), F.lit(1 / 1.5)) - 1
 
 
-def host_reputation(labelled: DataFrame) -> DataFrame:
-    """suffix, domain, host, mean and upper: each labelled host's share of good pages and its upper bound.
+def host_reputation(labelled: DataFrame) -> tuple[float, list[DataFrame]]:
+    """The share of good pages overall, then the estimates for labelled suffixes, domains and hosts.
 
     ``labelled`` has host and good (boolean). Labels are summed by host
     first, so a host with a third of all pages costs no more than another.
-    Rows for a level without the levels below it (host or domain null) give
-    the estimate for unseen members.
+    Each DataFrame has its level's columns, ``mean`` and ``upper``, the mean's
+    upper bound: 1.64 standard deviations of the beta posterior above it.
     """
     hosts = _with_levels(labelled.where(F.col("good").isNotNull()).groupBy("host").agg(
         F.sum(F.col("good").cast("double")).alias("good"), F.count("*").cast("double").alias("n")
     )).checkpoint()
+    good, n = hosts.agg(F.coalesce(F.sum("good"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0.0))).first()
     # One good and one bad label stand for what is known before any label.
-    parent = hosts.agg(((F.coalesce(F.sum("good"), F.lit(0.0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0.0)) + 2)).alias("prior"))
-    levels = [_bounded(parent.withColumn("weight", F.lit(2.0)), ())]
+    overall = (good + 1) / (n + 2)
+    levels: list[DataFrame] = []
     for depth in range(1, len(_LEVELS) + 1):
-        keys = list(_LEVELS[:depth])
+        keys = _LEVELS[:depth]
         members = hosts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-        members = members.join(parent, keys[:-1]) if keys[:-1] else members.crossJoin(F.broadcast(parent))
-        strength = members.agg(_strength().alias("strength"))
-        members = members.crossJoin(F.broadcast(strength)).withColumn("weight", F.coalesce("strength", F.lit(2.0)) + F.col("n"))
-        members = members.withColumn(
-            "prior", (F.col("prior") * (F.col("weight") - F.col("n")) + F.col("good")) / F.col("weight")
-        ).select(*keys, "prior", "weight")
-        levels.append(_bounded(members, tuple(keys)))
-        parent = members.drop("weight")
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+        if levels:
+            members = members.join(levels[-1].select(*keys[:-1], F.col("mean").alias("prior")), list(keys[:-1]))
+        else:
+            members = members.withColumn("prior", F.lit(overall))
+        weight = F.lit(members.agg(_strength()).first()[0])
+        mean = (F.col("prior") * weight + F.col("good")) / (weight + F.col("n"))
+        spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (weight + F.col("n") + 1))
+        levels.append(
+            members.withColumn("mean", mean).select(*keys, "mean", (F.col("mean") + 1.64 * spread).alias("upper")).checkpoint()
+        )
+    return overall, levels
 
 
 def _with_levels(rows: DataFrame) -> DataFrame:
@@ -105,15 +105,6 @@ def _with_levels(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bounded(members: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The mean and its upper bound, 1.64 standard deviations of the beta posterior above."""
-    spread = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.col("weight") + 1))
-    return members.select(
-        *(F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in _LEVELS),
-        F.col("prior").alias("mean"), (F.col("prior") + 1.64 * spread).alias("upper"),
-    )
-
-
 def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, least_good: float = 0.5) -> DataFrame:
     """page_id, host, path, rule, verdict and good_share of every page.
 
@@ -125,22 +116,14 @@ def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, least_good: f
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("fits", _fitting(rules, F.col("host"), F.col("path")))
-    known = host_reputation(urls.select("host", (F.col("fits.verdict") == "allow").alias("good"))).checkpoint()
-    # Each distinct host asks once for the deepest level that has labels.
-    hosts = _with_levels(urls.groupBy("host").count())
-    for depth in range(len(_LEVELS) + 1):
-        level = known.select(
-            *(F.col(k).alias(f"of_{k}") for k in _LEVELS[:depth]), F.struct("mean", "upper").alias(f"level{depth}"),
-        ).where(F.lit(True) if depth == len(_LEVELS) else known[_LEVELS[depth]].isNull())
-        for k in _LEVELS[:depth]:
-            level = level.where(F.col(f"of_{k}").isNotNull())
-        if depth:
-            hosts = hosts.join(level, [F.col(k) == F.col(f"of_{k}") for k in _LEVELS[:depth]], "left").drop(
-                *(f"of_{k}" for k in _LEVELS[:depth])
-            )
-        else:
-            hosts = hosts.crossJoin(F.broadcast(level))
-    reputation = hosts.select("host", F.coalesce(*(f"level{d}" for d in reversed(range(len(_LEVELS) + 1)))).alias("is"))
+    overall, levels = host_reputation(urls.select("host", (F.col("fits.verdict") == "allow").alias("good")))
+    # Each distinct host asks once, for the deepest level that has labels.
+    hosts = _with_levels(urls.select("host").distinct())
+    for depth, level in enumerate(levels, 1):
+        keys = list(_LEVELS[:depth])
+        hosts = hosts.join(level.select(*keys, F.struct("mean", "upper").alias(f"by_{keys[-1]}")), keys, "left")
+    unseen = F.struct(F.lit(overall).alias("mean"), F.lit(1.0).alias("upper"))
+    reputation = hosts.select("host", F.coalesce("by_host", "by_domain", "by_suffix", unseen).alias("is"))
     by_host = F.when(F.col("is.upper") < least_good, "block").otherwise("allow")
     return urls.join(reputation, "host").select(
         "page_id", "host", "path", F.col("fits.text").alias("rule"),

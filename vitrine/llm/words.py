@@ -45,14 +45,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``most_bytes`` of text, and one row at least."""
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 2 << 20, most_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds ``most_rows`` and ``most_bytes`` of text, or one longer text."""
     lengths = batch.column(column).cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset : lengths.offset + len(lengths) + 1]
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[start] + most_bytes, side="right")) - 1
-        end = min(max(end, start + 1), batch.num_rows)
+        end = min(max(end, start + 1), start + most_rows, batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
 

@@ -14,8 +14,10 @@ from vitrine.llm.chat_format import read_turns, rendered_conversations, unescape
 from vitrine.llm.decontamination import benchmark_hits
 from vitrine.llm.language_id import recognised, train_language_model
 from vitrine.llm.license_scan import license_places
+from vitrine.llm.line_dedup import without_repeated_lines
 from vitrine.llm.mixing import source_mix
 from vitrine.llm.nearest_vectors import nearest_vectors
+from vitrine.llm.similar_documents import similar_documents
 from vitrine.llm.url_reputation import judged_urls
 
 
@@ -97,3 +99,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth embedding."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many documents it resembles."""
+    return similar_documents(_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that stand elsewhere already."""
+    return without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))

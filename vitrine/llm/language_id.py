@@ -13,8 +13,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import slices, text_bytes
@@ -131,8 +132,19 @@ def train_language_model(labelled: DataFrame, per_language: int = 600) -> Langua
     return fit(table, [r["lang"] for r in rows])
 
 
-def recognised(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """doc_id, lang_pred, score and accepted for each row of ``documents`` (doc_id, text).
+def _predicted(model: LanguageModel | None, texts: pa.Array) -> pd.DataFrame:
+    known = np.array([model is not None and any(map(str.isalpha, t.as_py() or "")) for t in texts], bool)
+    names, best = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if known.any():
+        scores = model.scores(subword_shares(texts))
+        names = np.where(known, np.array(model.languages, object)[scores.argmax(axis=1)], UNKNOWN)
+        best = np.where(known, scores.max(axis=1), 0.0).clip(0, 1)
+    least = model.least_score if model else 0.0
+    return pd.DataFrame({"lang_pred": names, "score": best.astype(float), "accepted": known & (best >= least)})
+
+
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """lang_pred, score and accepted of a text, as one struct.
 
     A text that is null or has no letter is ``und`` with score 0 and not
     accepted, and so is every text if there is no model. Other texts get a
@@ -140,22 +152,15 @@ def recognised(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     right predictions in calibration. Whole texts are read.
     """
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1, most_rows=512):
-                texts = part.column(1)
-                known = np.array([model is not None and any(map(str.isalpha, t.as_py() or "")) for t in texts], bool)
-                names, best = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-                if known.any():
-                    scores = model.scores(subword_shares(texts))
-                    names = np.where(known, np.array(model.languages, object)[scores.argmax(axis=1)], UNKNOWN)
-                    best = np.where(known, scores.max(axis=1), 0.0).clip(0, 1)
-                accepted = known & (best >= (model.least_score if model else 0))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(names, pa.string()), pa.array(best.astype(float)), pa.array(accepted)],
-                    ["doc_id", "lang_pred", "score", "accepted"],
-                )
-
-    return documents.select("doc_id", "text").mapInArrow(
-        predict, "doc_id long, lang_pred string, score double, accepted boolean"
-    )
+    @F.pandas_udf("lang_pred string, score double, accepted boolean")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        parts = [_predicted(model, part.column(0)) for part in slices(batch, 0, most_rows=512)]
+        return pd.concat(parts, ignore_index=True) if parts else _predicted(None, batch.column(0))
+
+    return predict(text)
+
+
+def recognised(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """doc_id, lang_pred, score and accepted for each row of ``documents`` (see ``language_of``)."""
+    return documents.select("doc_id", language_of(F.col("text"), model).alias("language")).select("doc_id", "language.*")

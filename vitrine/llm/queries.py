@@ -17,6 +17,7 @@ from vitrine.llm.license_scan import license_places
 from vitrine.llm.line_dedup import without_repeated_lines
 from vitrine.llm.mixing import source_mix
 from vitrine.llm.nearest_vectors import nearest_vectors
+from vitrine.llm.secret_scan import KINDS, PATTERNS, secret_places
 from vitrine.llm.similar_documents import similar_documents
 from vitrine.llm.url_reputation import judged_urls
 
@@ -109,3 +110,16 @@ def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that stand elsewhere already."""
     return without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each form every document holds, and where all secrets stand."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(F.array(*map(F.lit, KINDS)), s["kind"]), s["start"], s["end"]
+    )), ",")
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    by_form = F.filter("secrets", lambda s: s["kind"] < len(PATTERNS))
+    return secret_places(_table(spark, folder, "documents")).select(
+        "doc_id", *(of_kind(kind).alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(by_form).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import load_of
+from museum_feeds import load_of
 from vitrine.plans.museum_snapshot import apply_removals, build_snapshot
 from vitrine.plans.museum_spec import MUSEUM, TABLE_ORDER
 from vitrine.sources.snapshot import SnapshotStore

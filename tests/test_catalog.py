@@ -1,6 +1,6 @@
 """Typed tables created from the spec, filled from a load, and dropped children first."""
 
-from conftest import load_of
+from museum_feeds import load_of
 from vitrine.plans.museum_spec import MUSEUM
 from vitrine.sources.catalog import append_accepted, create_tables, drop_tables
 

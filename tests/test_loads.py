@@ -5,7 +5,7 @@
 
 import datetime as dt
 
-from conftest import load_of, verdicts
+from museum_feeds import load_of, verdicts
 
 AS_OF = dt.datetime(2026, 6, 30, 17, 45, 0)
 ROOMS = [(1, "SAL1", "Hall", "OUVERTE"), (2, "SAL2", "Galerie", "FERMEE")]
@@ -110,7 +110,7 @@ def test_closed_room_rule_by_day(spark):
 
 
 def test_accepted_plus_rejected_is_every_distinct_record(spark):
-    from conftest import data_dir
+    from museum_feeds import data_dir
     from vitrine.plans.museum_load import MuseumLoad
 
     m = MuseumLoad.from_dir(spark, data_dir("odd"))

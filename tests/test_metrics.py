@@ -52,7 +52,7 @@ def test_monthly_and_busiest_days(spark):
 
 
 def test_statistics_for_one_day_pushes_the_day_filter(spark):
-    from conftest import data_dir
+    from museum_feeds import data_dir
     from vitrine.plans.museum_load import MuseumLoad
 
     m = MuseumLoad.from_dir(spark, data_dir("sf0.001"))
@@ -64,7 +64,7 @@ def test_statistics_for_one_day_pushes_the_day_filter(spark):
 
 
 def test_approximate_counts_are_close(spark):
-    from conftest import data_dir
+    from museum_feeds import data_dir
     from vitrine.plans.museum_load import MuseumLoad
 
     m = MuseumLoad.from_dir(spark, data_dir("sf0.01"))
@@ -81,7 +81,7 @@ def test_approximate_counts_are_close(spark):
 
 
 def test_room_estimates_are_close(spark):
-    from conftest import data_dir
+    from museum_feeds import data_dir
     from vitrine.plans.museum_load import MuseumLoad
 
     m = MuseumLoad.from_dir(spark, data_dir("sf0.01"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from museum_feeds import data_dir
 from vitrine.plans import jobs
 
 LAZY = ["load_visits", "sculptures_by_origin", "frequent_movements", "fullest_room_artworks",

@@ -10,7 +10,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import feed
+from museum_feeds import feed
 from vitrine.operators.rules import judge
 from vitrine.plans.museum_spec import MUSEUM, TARIFF_PRICES, VISIT, checks_for
 

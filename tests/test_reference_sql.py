@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from conftest import data_dir
+from museum_feeds import data_dir
 from vitrine.plans import jobs
 from vitrine.plans.reference_sql import reference_names, reference_sql
 

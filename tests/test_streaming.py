@@ -6,9 +6,11 @@
 import datetime as dt
 import os
 
-from conftest import feed, load_of
+from museum_feeds import data_dir, feed, load_of
 from vitrine.operators.rules import judge
-from vitrine.plans.museum_spec import VISIT, checks_for
+from vitrine.plans import jobs
+from vitrine.plans.museum_snapshot import REMOVAL
+from vitrine.plans.museum_spec import MUSEUM, VISIT, checks_for
 from vitrine.streaming.visit_stream import DailyStatisticsStream, RoomAttendanceStream, VisitLoadStream
 
 T = dt.datetime(2024, 3, 1, 10, 0, 0)
@@ -77,3 +79,18 @@ def test_daily_and_room_streams_count_late_rows_once(spark, scratch):
     }
     per_room = {(r["room_id"], r["day"]): r["visitors"] for r in rooms.current().collect()}
     assert per_room[("SAL1", d)] == 3 and per_room[(" SAL1", d)] == 1 and per_room[("SAL2", d)] == 1
+
+
+def test_stream_jobs_read_a_feed_of_one_file_or_of_many(spark, scratch):
+    folder = f"{scratch}/feeds"
+    for table in [*MUSEUM.tables, REMOVAL]:
+        rows = spark.read.parquet(data_dir(f"sf0.001/{table.name}.parquet"))
+        if table.name == "visit":
+            rows = rows.where("seq % 4 = 0").repartition(3)
+        rows.write.parquet(f"{folder}/{table.name}.parquet")
+    for _ in range(2):
+        want = sorted(map(str, jobs.load_visits(spark, folder).collect()))
+        assert want and sorted(map(str, jobs.visit_load_stream(spark, folder).collect())) == want
+        assert jobs.room_attendance_stream(spark, folder).count() > 0
+        spark.read.parquet(data_dir("sf0.001/visit.parquet")).where("seq % 4 = 1").write.mode("append").parquet(f"{folder}/visit.parquet")
+    assert jobs.daily_statistics_stream(spark, data_dir("sf0.001")).where("visitors > 0").count() > 0

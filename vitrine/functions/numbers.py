@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: An optional minus sign followed by at least one digit, nothing else.
-DIGIT_RUN = r"^-?[0-9]+$"
+DIGIT_RUN = r"^-?[0-9]+\z"
 
 
 def is_digit_run(c: Column) -> Column:

@@ -159,11 +159,14 @@ def repeated_keys(feed: DataFrame, spec: TableSpec) -> DataFrame:
     df = normalize(feed, spec)
     return (
         df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"))
+        .dropDuplicates([seq])
+        .groupBy(F.col(key).alias("key_value"), *others)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(seq).alias("first_seq"))
+        .groupBy("key_value")
         .agg(
-            F.count_distinct(seq).alias("copies"),
-            F.count_distinct(F.struct(*others)).alias("versions"),
-            F.min(seq).alias("first_seq"),
+            F.sum("copies").alias("copies"),
+            F.count(F.lit(1)).alias("versions"),
+            F.min("first_seq").alias("first_seq"),
         )
         .where(F.col("copies") > 1)
         .select(F.lit(spec.name).alias("table_name"), "key_value", "copies", "versions", "first_seq")

@@ -215,9 +215,8 @@ def _judge_tiers(
     winners = valid.groupBy(*key).agg(F.min(seq).alias(seq)).select(
         seq, F.lit(True).alias("__first")
     )
-    # Both sides are keyed by the unique sequence number, so hash partitions
-    # are balanced: a shuffled hash join needs no sort of the wide rows.
-    df = df.join(winners.hint("shuffle_hash"), seq, "left")
+    # Both sides are keyed by the unique sequence number, so partitions are balanced.
+    df = df.join(winners, seq, "left")
     pk = (F.size("__reasons") == 0) & F.col("__first").isNull()
     final = F.array_sort(
         F.array_distinct(

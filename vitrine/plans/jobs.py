@@ -21,7 +21,7 @@ from vitrine.plans import museum_sql as sql
 from vitrine.plans.museum_catalog import StoredMuseum, stored_museum
 from vitrine.plans.museum_load import MuseumLoad
 from vitrine.session import new_run_id, shared_dir
-from vitrine.sources.feeds import read_feed
+from vitrine.sources.feeds import read_feed, stream_path
 from vitrine.sources.keyed_table import KeyedTable
 from vitrine.sources.snapshot import SnapshotStore
 from vitrine.streaming.visit_stream import (
@@ -30,6 +30,9 @@ from vitrine.streaming.visit_stream import (
     VisitLoadStream,
 )
 
+#: A backlog is worked off in micro-batches of so many files.
+FILES_PER_TRIGGER = 100
+
 
 def _judged(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
     return stored_museum(spark, feed_dir).judged(table)
@@ -363,7 +366,7 @@ def visit_load_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     run = _stream_run(spark, "visit-stream")
     parents = _stored_parents(spark, feed_dir)
     job = VisitLoadStream(spark, f"{run}/out", parents["visitor"], parents["room"])
-    job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
+    job.start(stream_path(feed_dir, "visit"), f"{run}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER).awaitTermination()
     return job.judged().select("seq", "visitor_id", "room_id", "visited_at", "accepted", "reasons")
 
 
@@ -372,7 +375,7 @@ def daily_statistics_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     run = _stream_run(spark, "daily-stream")
     parents = _stored_parents(spark, feed_dir)
     job = DailyStatisticsStream(spark, f"{run}/out", parents["visitor"])
-    job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
+    job.start(stream_path(feed_dir, "visit"), f"{run}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER).awaitTermination()
     return job.current()
 
 
@@ -380,7 +383,7 @@ def room_attendance_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Live distinct visitors per room and day from the raw visit stream."""
     run = _stream_run(spark, "room-stream")
     job = RoomAttendanceStream(spark, f"{run}/out")
-    job.start(feed_dir, f"{run}/checkpoint", file_glob="visit.parquet").awaitTermination()
+    job.start(stream_path(feed_dir, "visit"), f"{run}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER).awaitTermination()
     return job.current()
 
 

@@ -17,7 +17,7 @@ from vitrine.plans.museum_spec import CLOSED, LOAD_INSTANT, MUSEUM, TABLE_ORDER,
 SINGLE_KEY_TABLES = ("room", "movement", "artist", "visitor", "artwork", "sculpture", "painting")
 
 #: A year is readable when it is an optional minus sign and one to four digits.
-YEAR_SHAPE = r"^-?[0-9]{1,4}$"
+YEAR_SHAPE = r"^-?[0-9]{1,4}\z"
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -75,16 +75,26 @@ def audit_parse(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def audit_visit_key(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Visitor and room pairs entered by more than one record."""
     visits = normalize(feeds["visit"], MUSEUM["visit"])
-    return (
+    per_day = (
         visits.where(F.col("visitor_id").isNotNull() & F.col("room_id").isNotNull())
-        .groupBy("visitor_id", "room_id")
+        .dropDuplicates(["seq"])
+        .groupBy("visitor_id", "room_id", calendar_day("visited_at").alias("day"))
         .agg(
-            F.count_distinct("seq").alias("entries"),
-            F.count_distinct(calendar_day("visited_at")).alias("days"),
+            F.count(F.lit(1)).alias("entries"),
             F.min("seq").alias("first_seq"),
             F.min("visited_at").alias("first_visit"),
             F.max("visited_at").alias("last_visit"),
         )
+    )
+    return (
+        per_day.groupBy("visitor_id", "room_id")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.count("day").alias("days"),
+            F.min("first_seq").alias("first_seq"),
+            F.min("first_visit").alias("first_visit"),
+            F.max("last_visit").alias("last_visit"),
+        )
         .where(F.col("entries") > 1)
     )
 

@@ -7,7 +7,7 @@ true sizes, so Spark broadcasts a parent only when it really is small.
 
 The snapshot is found again by a fingerprint of the feed files (path, size,
 modification time, listed by Spark's binary-file source), the load instant
-and the library's own source. Any change to the feeds or to the rules leads to a
+the stored schemas and the version of the rules. Any change to these leads to a
 new folder and a fresh load; nothing stale is ever read.
 """
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +23,11 @@ from vitrine.plans.museum_snapshot import REMOVAL, build_snapshot
 from vitrine.plans.museum_spec import LOAD_INSTANT, MUSEUM
 from vitrine.session import shared_dir
 from vitrine.sources.feeds import feed_path, read_feed
-from vitrine.sources.snapshot import SnapshotStore
+from vitrine.sources.snapshot import SnapshotStore, judged_schema
 from vitrine.spec import Schema
 
-_LIBRARY = Path(__file__).resolve().parent.parent
-
-
-def _code_fingerprint() -> str:
-    digest = hashlib.sha256()
-    for path in sorted(_LIBRARY.rglob("*.py")):
-        digest.update(path.relative_to(_LIBRARY).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
-
-
-_CODE = _code_fingerprint()
+#: Raise this whenever a rule judges any record differently, so that stored snapshots are built anew.
+RULES_VERSION = 2
 
 
 def feed_fingerprint(spark: SparkSession, feed_dir: str) -> str:
@@ -53,8 +42,9 @@ def feed_fingerprint(spark: SparkSession, feed_dir: str) -> str:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         .select("path", "length", F.col("modificationTime").cast("string"))
     )
-    listing = sorted(tuple(str(v) for v in r) for r in files.collect())
-    return hashlib.sha256(repr(listing).encode()).hexdigest()
+    each = F.sha2(F.concat_ws("|", "path", "length", "modificationTime"), 256)
+    low, high = (F.conv(F.substring(each, at, 15), 16, 10).cast("decimal(38,0)") for at in (1, 16))
+    return repr(tuple(files.agg(F.count("*"), F.sum(low), F.sum(high)).first()))
 
 
 class StoredMuseum:
@@ -91,8 +81,9 @@ def stored_museum(
 ) -> StoredMuseum:
     """The published snapshot of ``feed_dir``, loading and publishing it first if needed."""
     feeds = {t.name: read_feed(spark, feed_dir, t) for t in MUSEUM.tables}
+    schemas = [(t.name, judged_schema(t).simpleString()) for t in MUSEUM.tables]
     key = hashlib.sha256(
-        f"{feed_fingerprint(spark, feed_dir)}|{as_of.isoformat()}|{_CODE}".encode()
+        f"{feed_fingerprint(spark, feed_dir)}|{as_of.isoformat()}|{RULES_VERSION}|{schemas}".encode()
     ).hexdigest()[:24]
     store = SnapshotStore(spark, f"{shared_dir(spark)}/vitrine/feeds-{key}")
     version = store.current_version()

@@ -79,14 +79,14 @@ def visitors_of_every_room(
 
 def unvisited_rooms(rooms: DataFrame, visits: DataFrame) -> DataFrame:
     """Rooms no visit has entered."""
-    return rooms.join(visits.select("room_id"), "room_id", "left_anti").select(
+    return rooms.join(visits.select("room_id").distinct(), "room_id", "left_anti").select(
         "room_id", "name", "status"
     )
 
 
 def inactive_visitors(visitors: DataFrame, visits: DataFrame) -> DataFrame:
     """Visitors with no visit."""
-    return visitors.join(visits.select("visitor_id"), "visitor_id", "left_anti").select(
+    return visitors.join(visits.select("visitor_id").distinct(), "visitor_id", "left_anti").select(
         "visitor_id", "tariff"
     )
 

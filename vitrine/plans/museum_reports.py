@@ -15,6 +15,7 @@ from vitrine.operators.metrics import (
     calendar,
     daily_totals,
     distinct_per_group,
+    entity_days,
     month_calendar,
     monthly_totals,
     priced_entity_days,
@@ -61,8 +62,9 @@ def daily_statistics_figures(
 
 
 def daily_visitors(visits: DataFrame, visitors: DataFrame, days: DataFrame) -> DataFrame:
-    """Distinct visitors per day."""
-    return daily_statistics_figures(visits, visitors, days).select("day", "visitors")
+    """Distinct visitors per day of ``days``; a visitor need not be known to ``visitors``."""
+    counts = entity_days(visits, "visitor_id", "visited_at").groupBy("day").agg(F.count(F.lit(1)).alias("visitors"))
+    return days.join(counts, "day", "left").select("day", F.coalesce("visitors", F.lit(0)).cast("long").alias("visitors"))
 
 
 def daily_revenue(visits: DataFrame, visitors: DataFrame, days: DataFrame) -> DataFrame:

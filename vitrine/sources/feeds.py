@@ -12,6 +12,14 @@ def feed_path(feed_dir: str, table: str) -> str:
     return f"{feed_dir.rstrip('/')}/{table}.parquet"
 
 
+def stream_path(feed_dir: str, table: str) -> str:
+    """A table's feed as a stream source: one file, or a folder that gets new ones.
+
+    Streams take a single file only by a pattern, so the name is written as one.
+    """
+    return f"{feed_dir.rstrip('/')}/{{{table}}}.parquet"
+
+
 def read_feed(spark: SparkSession, feed_dir: str, spec: TableSpec) -> DataFrame:
     """A raw feed as a batch DataFrame with the spec's declared feed schema.
 

@@ -57,13 +57,14 @@ class SnapshotStore:
         """Write judged rows once, split by verdict into two partitions.
 
         A table with ``cluster_by`` columns is range-partitioned on them first
-        (boundaries from a sample, so no hot range), which keeps each file to
+        (boundaries from a sample), then on the sequence, so that rows without
+        a value, or with the same one, still spread. This keeps each file to
         a narrow span of values: a filter on one day of visits then skips
         every other file from its Parquet statistics.
         """
         rows = judged.select(spec.sequence, *spec.columns, "reasons", "accepted")
         if spec.cluster_by:
-            rows = rows.repartitionByRange(*spec.cluster_by)
+            rows = rows.repartitionByRange(*spec.cluster_by, spec.sequence)
         rows.write.mode("errorifexists").partitionBy("accepted").parquet(
             self.table_path(version, spec.name))
 

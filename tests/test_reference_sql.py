@@ -11,7 +11,7 @@ from museum_feeds import data_dir
 from vitrine.plans import jobs
 from vitrine.plans.reference_sql import reference_names, reference_sql
 
-FEEDS = ["room", "movement", "artist", "visitor", "visit", "artwork", "sculpture", "painting", "removal"]
+FEEDS = ["room", "movement", "artist", "visitor", "visit", "artwork", "sculpture", "painting", "removal", "stay", "room_status"]
 # Streams and whole-database jobs write tables; they are checked here too, on the small folder.
 NAMES = [n for n in reference_names() if hasattr(jobs, n)]
 

@@ -14,16 +14,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import museum_audits as a
+from vitrine.plans import museum_history as h
 from vitrine.plans import museum_queries as q
 from vitrine.plans import museum_reports as r
 from vitrine.plans import museum_snapshot as s
 from vitrine.plans import museum_sql as sql
+from vitrine.plans import museum_stays as t
 from vitrine.plans.museum_catalog import StoredMuseum, stored_museum
 from vitrine.plans.museum_load import MuseumLoad
+from vitrine.plans.museum_spec import LOAD_INSTANT, MUSEUM, VISIT
 from vitrine.session import new_run_id, shared_dir
+from vitrine.sources.catalog import append_accepted, create_tables, describe_tables, drop_tables
 from vitrine.sources.feeds import read_feed, stream_path
 from vitrine.sources.keyed_table import KeyedTable
 from vitrine.sources.snapshot import SnapshotStore
+from vitrine.streaming.occupancy_stream import RoomOccupancyStream
 from vitrine.streaming.visit_stream import (
     DailyStatisticsStream,
     RoomAttendanceStream,
@@ -34,8 +39,8 @@ from vitrine.streaming.visit_stream import (
 FILES_PER_TRIGGER = 100
 
 
-def _judged(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
-    return stored_museum(spark, feed_dir).judged(table)
+def _judged(spark: SparkSession, feed_dir: str, table: str, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+    return stored_museum(spark, feed_dir, as_of).judged(table)
 
 
 def load_rooms(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -73,9 +78,9 @@ def load_paintings(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _judged(spark, feed_dir, "painting")
 
 
-def load_visits(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Judge the visit feed: key pair, references and the closed-room rule."""
-    return _judged(spark, feed_dir, "visit")
+def load_visits(spark: SparkSession, feed_dir: str, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+    """Judge the visit feed: key pair, references and the closed-room rule at the load instant."""
+    return _judged(spark, feed_dir, "visit", as_of)
 
 
 # Collection and visitor questions over accepted tables.
@@ -322,10 +327,10 @@ def _fresh_store(spark: SparkSession) -> SnapshotStore:
     return SnapshotStore(spark, f"{shared_dir(spark)}/vitrine/museum-{new_run_id()}")
 
 
-def load_museum_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
+def load_museum_snapshot(spark: SparkSession, feed_dir: str, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
     """Build and publish a snapshot of the eight tables; returns its load counts."""
     store = _fresh_store(spark)
-    version = s.build_snapshot(store, _feeds(spark, feed_dir))
+    version = s.build_snapshot(store, _feeds(spark, feed_dir), as_of)
     return store.extra(version, "load_counts")
 
 
@@ -408,3 +413,91 @@ def artist_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return q.artist_summary(
         m.accepted("artist"), m.accepted("artwork"), m.accepted("sculpture"), m.accepted("painting")
     )
+
+
+# Typed tables in the session catalog.
+
+def rebuild_museum_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Drop the eight tables, create and fill them anew from the feeds, and describe what they hold."""
+    m = _load(spark, feed_dir)
+    drop_tables(spark, MUSEUM)
+    for table in create_tables(spark, MUSEUM, f"{shared_dir(spark)}/vitrine/tables-{new_run_id()}"):
+        append_accepted(spark, MUSEUM, table, m.accepted(table))
+    return describe_tables(spark, MUSEUM)
+
+
+# Stays: exit scans with their visits.
+
+def load_stays(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Judge the exit scans, store accepted and rejected rows apart, and return them all."""
+    judged = t.judged_stays(read_feed(spark, feed_dir, t.STAY_FEED), read_feed(spark, feed_dir, VISIT))
+    store = _fresh_store(spark)
+    version = store.new_version()
+    store.write_judged(version, t.STAY, judged)
+    stored = store.judged(version, t.STAY)
+    store.write_rejected(version, stored.where("not accepted").select("seq", "reasons"))
+    store.publish(version)
+    return stored.select("seq", *t.STAY.columns, "accepted", "reasons")
+
+
+def _stays(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return t.accepted_stays(read_feed(spark, feed_dir, t.STAY_FEED), read_feed(spark, feed_dir, VISIT))
+
+
+def museum_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips through the museum, put together from stays."""
+    return t.museum_trips(_stays(spark, feed_dir))
+
+
+def room_peak_occupancy(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The most people in each room at once, per day."""
+    return t.room_peak_occupancy(_stays(spark, feed_dir))
+
+
+def room_transitions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Moves from room to room within trips."""
+    return t.room_transitions(_stays(spark, feed_dir))
+
+
+def room_stay_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How long visitors stay in each room."""
+    return t.room_stay_times(_stays(spark, feed_dir))
+
+
+def live_room_occupancy(spark: SparkSession, feed_dir: str, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+    """Visitors inside each room at ``as_of``, from the entry and exit feeds read as streams."""
+    job = RoomOccupancyStream(spark, _stream_run(spark, "occupancy-stream"), as_of.date())
+    for query in job.start(stream_path(feed_dir, "visit"), stream_path(feed_dir, "stay"), FILES_PER_TRIGGER):
+        query.awaitTermination()
+    return job.occupancy(as_of)
+
+
+# Changes over time.
+
+def refused_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Values that later records would have changed, had the loads taken them."""
+    m = _load(spark, feed_dir)
+    return h.refused_corrections({table: m.judged(table) for table in h.CORRECTED_TABLES})
+
+
+def room_visit_closures(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visits into rooms that were closed at that time."""
+    return h.room_visit_closures(read_feed(spark, feed_dir, VISIT), read_feed(spark, feed_dir, h.ROOM_STATUS))
+
+
+def visitor_tariff_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Visitors sent with more than one tariff."""
+    m = _load(spark, feed_dir)
+    return h.visitor_tariff_changes(m.feeds["visitor"], m.accepted("visitor"))
+
+
+def artist_career_span(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First and last dated work of each artist, and their age then."""
+    m = _load(spark, feed_dir)
+    return h.artist_career_span(m.accepted("artist"), m.accepted("artwork"))
+
+
+def movement_pioneers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The oldest dated works of each movement."""
+    m = _load(spark, feed_dir)
+    return h.movement_pioneers(m.accepted("artwork"), m.accepted("artist"))

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PREFIX = "museum_accepted"
+_PREFIX, _STAYS = "museum_accepted", "museum_stays"
+#: Queries whose SQL also needs the judged stays.
+_OVER_STAYS = ("load_stays", "museum_trips", "room_peak_occupancy", "room_transitions", "room_stay_times")
 
 
 def reference_names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PREFIX)
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in (_PREFIX, _STAYS))
 
 
 def accepted_prelude() -> str:
@@ -26,4 +28,5 @@ def accepted_prelude() -> str:
 
 def reference_sql(name: str) -> str:
     """Full SQL text of a query: the accepted-table prelude, then its body."""
-    return accepted_prelude() + "\n" + (_HERE / f"{name}.sql").read_text()
+    parts = [_STAYS, name] if name in _OVER_STAYS else [name]
+    return "\n".join([accepted_prelude(), *((_HERE / f"{part}.sql").read_text() for part in parts)])

@@ -9,7 +9,8 @@ the files stay where they are.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.spec import Schema
 
@@ -40,3 +41,23 @@ def append_accepted(spark: SparkSession, schema: Schema, name: str, rows) -> Non
     """Append accepted rows to a catalog table, by column name."""
     spec = schema[name]
     rows.select(spec.sequence, *spec.columns).write.insertInto(name)
+
+
+def describe_tables(spark: SparkSession, schema: Schema) -> DataFrame:
+    """One row per stored table and column: its place and type, the table's rows, and how many have a value."""
+    described = None
+    for name in schema.names:
+        stored = spark.table(name)
+        counts = stored.agg(F.count("*").alias("rows"), *(F.count(c).alias(f"n_{c}") for c in stored.columns))
+        columns = F.array(*(
+            F.struct(
+                F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"n_{f.name}").alias("filled"),
+            )
+            for i, f in enumerate(stored.schema.fields, 1)
+        ))
+        rows = counts.select(F.lit(name).alias("table_name"), "rows", F.inline(columns)).select(
+            "table_name", "position", "column_name", "data_type", "rows", "filled"
+        )
+        described = rows if described is None else described.unionByName(rows)
+    return described

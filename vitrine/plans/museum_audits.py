@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import calendar_day, is_dmy_date, parse_dmy_date
+from vitrine.functions.numbers import parse_year
 from vitrine.operators import audit
 from vitrine.operators.rules import normalize
 from vitrine.plans.museum_spec import CLOSED, LOAD_INSTANT, MUSEUM, TABLE_ORDER, ntz_literal
@@ -16,9 +17,6 @@ from vitrine.plans.museum_spec import CLOSED, LOAD_INSTANT, MUSEUM, TABLE_ORDER,
 #: Tables whose feed has a single-column key.
 SINGLE_KEY_TABLES = ("room", "movement", "artist", "visitor", "artwork", "sculpture", "painting")
 
-#: A year is readable when it is an optional minus sign and one to four digits.
-YEAR_SHAPE = r"^-?[0-9]{1,4}\z"
-
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -66,7 +64,7 @@ def audit_parse(feeds: Mapping[str, DataFrame]) -> DataFrame:
                 feeds["artist"], MUSEUM["artist"], {"born_on": is_dmy_date, "died_on": is_dmy_date}
             ),
             audit.unreadable_values(
-                feeds["artwork"], MUSEUM["artwork"], {"year": lambda c: c.rlike(YEAR_SHAPE)}
+                feeds["artwork"], MUSEUM["artwork"], {"year": lambda c: parse_year(c).isNotNull()}
             ),
         ]
     )

@@ -43,6 +43,21 @@ def test_recall_and_ties(spark, monkeypatch):
         assert np.allclose([s for _, s in rows], exact, rtol=1e-12) and rows == sorted(rows, key=lambda r: (-r[1], r[0]))
 
 
+def test_recall_on_uneven_lengths(spark):
+    for dimensions in (24, 768):
+        for one_long in (True, False):
+            rng = np.random.default_rng(7)
+            vectors = rng.normal(size=(1500, dimensions))
+            vectors *= np.where(np.arange(1500) == 7, 10, 1)[:, None] if one_long else rng.lognormal(size=(1500, 1))
+            df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors.astype(np.float32))], SCHEMA)
+            found = {}
+            for r in search.nearest_vectors(df, df.where(F.col("vec_id") % 20 == 0)).collect():
+                found.setdefault(r.query_id, set()).add(r.vec_id)
+            want = brute_force(np.arange(1500), vectors, range(0, 1500, 20), 20)
+            hits = sum(len(found.get(q, set()) & {i for i, _ in want[q]}) for q in want)
+            assert hits >= 0.9 * 20 * len(want), (dimensions, one_long, hits / 20 / len(want))
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [2.0, 1.0], 0)], SCHEMA)
     assert [tuple(r) for r in search.nearest_vectors(df, df.where("vec_id = 0")).collect()] == [(0, 1, 1, 2.0)]

@@ -4,7 +4,8 @@ With one more component that makes all vectors equally long, the vectors of
 largest inner product are those at the least distance. Each table hashes a
 vector to a bucket by random projections cut into equal intervals. A query
 visits the buckets of a table in order of the chance that a neighbour lies
-there, until the chances add up to the wanted recall. What it meets is ranked
+there, until the chances add up to the wanted recall for neighbours of every
+usual length. What it meets is ranked
 by exact inner products.
 """
 
@@ -23,6 +24,8 @@ from pyspark.sql import Window
 #: Vectors, and queries, that meet in one task at a time; larger buckets are split into such blocks.
 BLOCK = 4096
 SAMPLED_QUERIES = 64
+#: Values that stand for the last component of neighbours.
+RESTS = 16
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -91,12 +94,12 @@ class HashTables:
         cell = np.clip(np.floor(at / self.width) + self.cells // 2, 0, self.cells - 1).astype(np.int64)
         return cell @ self.cells ** np.arange(cell.shape[2])
 
-    def chances(self, queries: np.ndarray, cosine: float) -> np.ndarray:
-        """For each query, table and bucket, the chance that a neighbour at this cosine lies there."""
+    def chances(self, queries: np.ndarray, cosine: float, rest: float) -> np.ndarray:
+        """For each query, table and bucket, the chance that a neighbour at this cosine, of last component ``rest``, lies there."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True) * self.length
-        centre = cosine * np.einsum("nd,thd->nth", unit, self.projections[:, :, :-1]) + self.shifts
+        centre = cosine * np.einsum("nd,thd->nth", unit, self.projections[:, :, :-1]) + rest * self.projections[:, :, -1] + self.shifts
         edges = (np.arange(1, self.cells) - self.cells // 2) * self.width
-        spread = self.length * math.sqrt(max(1 - cosine**2, 1e-6)) * math.sqrt(2)
+        spread = self.length * math.sqrt(max(1 - cosine**2 - (rest / self.length) ** 2, 1e-6)) * math.sqrt(2)
         below = 0.5 * (1 + np.vectorize(math.erf, otypes=[float])((edges - centre[..., None]) / spread))
         cell = np.diff(below, prepend=0.0, append=1.0, axis=-1)
         out = cell[:, :, 0]
@@ -105,27 +108,37 @@ class HashTables:
         return out
 
 
-def _typical_cosine(vectors: DataFrame, queries: DataFrame, k: int, length: float) -> float:
-    """A low cosine at which k-th neighbours are met, by exact search for a bounded sample of queries."""
+def _typical_neighbours(vectors: DataFrame, queries: DataFrame, k: int, length: float) -> tuple[float, np.ndarray]:
+    """A low cosine at which k-th neighbours are met, and quantiles of the neighbours' last component.
+
+    Both come from exact search for a bounded sample of queries.
+    """
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED_QUERIES).collect()
     if not sample:
-        return 0.0
+        return 0.0, np.zeros(1)
     ids, rows = np.array([r[0] for r in sample]), np.array([r[1] for r in sample], float)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = best_matches(ids, rows, batch.column(0).to_numpy(), _matrix(batch.column(1)), k)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[2])], ["query_id", "score"])
+            held, matrix = batch.column(0).to_numpy(), _matrix(batch.column(1))
+            found = best_matches(ids, rows, held, matrix, k)
+            order = np.argsort(held)
+            squares = (matrix**2).sum(axis=1)[order[np.searchsorted(held, found[1], sorter=order)]]
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[2]), pa.array(squares)], ["query_id", "score", "square"])
 
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"))
     last = (
-        vectors.mapInArrow(search, "query_id long, score double")
+        vectors.mapInArrow(search, "query_id long, score double, square double")
         .withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
-        .groupBy("query_id").agg(F.min("score").alias("score")).collect()
+        .groupBy("query_id").agg(F.min("score").alias("score"), F.collect_list("square").alias("squares")).collect()
     )
     norms = dict(zip(ids.tolist(), np.linalg.norm(rows, axis=1), strict=True))
     cosines = [r["score"] / norms[r["query_id"]] / length for r in last]
-    return float(np.clip(np.quantile(cosines, 0.1), 0.0, 0.999)) if cosines else 0.0
+    if not cosines:
+        return 0.0, np.zeros(1)
+    rests = np.sqrt(np.maximum(length**2 - np.concatenate([r["squares"] for r in last]), 0))
+    rests = np.quantile(rests, (np.arange(RESTS) + 0.5) / RESTS) if np.ptp(rests) > 1e-3 * length else rests[:1]
+    return float(np.clip(np.quantile(cosines, 0.1), 0.0, 0.999)), rests
 
 
 def nearest_vectors(
@@ -150,7 +163,7 @@ def nearest_vectors(
     same = F.size("embedding") == shapes["dimensions"]
     vectors = vectors.where(same)
     queries = usable_vectors(queries).dropDuplicates(["vec_id"]).where(same)
-    cosine = _typical_cosine(vectors, queries, k, shapes["length"])
+    cosine, rests = _typical_neighbours(vectors, queries, k, shapes["length"])
     hashed = HashTables.drawn(shapes["dimensions"], shapes["length"], tables, hashes)
     # A neighbour is lost only if every table misses it.
     wanted = 1 - (1 - recall) ** (1 / tables)
@@ -166,12 +179,17 @@ def nearest_vectors(
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                chances = hashed.chances(_matrix(part.column(1)), cosine)
+                visited = np.zeros((part.num_rows, tables, hashed.cells**hashes), bool)
+                # Neighbours of every length are to be met, as those of one query may all be short.
+                for rest in rests:
+                    chances = hashed.chances(_matrix(part.column(1)), cosine, rest)
+                    order = np.argsort(-chances, axis=2)
+                    chances = np.take_along_axis(chances, order, axis=2)
+                    probed = np.cumsum(chances, axis=2) - chances < wanted
+                    visited |= np.take_along_axis(probed, np.argsort(order, axis=2), axis=2)
                 for table in range(tables):
-                    order = np.argsort(-chances[:, table], axis=1)
-                    sums = np.cumsum(np.take_along_axis(chances[:, table], order, axis=1), axis=1)
-                    rows, probes = np.nonzero(sums - np.take_along_axis(chances[:, table], order, axis=1) < wanted)
-                    slot = order[rows, probes] + table * hashed.cells**hashes
+                    rows, slot = np.nonzero(visited[:, table])
+                    slot = slot + table * hashed.cells**hashes
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(slot), *(c.take(pa.array(rows)) for c in part.columns)], ["bucket", "vec_id", "embedding"]
                     )

@@ -63,3 +63,10 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in search.nearest_vectors(df, df.where("vec_id = 0")).collect()] == [(0, 1, 1, 2.0)]
     assert search.nearest_vectors(df.limit(0), df.limit(0)).count() == 0
     assert search.nearest_vectors(df, df.limit(0)).count() == 0
+
+
+def test_few_vectors_are_all_found(spark):
+    for seed in range(4):
+        vectors = np.random.default_rng(seed).normal(size=(15, 8))
+        df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+        assert search.nearest_vectors(df, df).count() == 15 * 14

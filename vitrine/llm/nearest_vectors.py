@@ -175,6 +175,15 @@ def nearest_vectors(
                 slot = buckets[:, table] + table * hashed.cells**hashes
                 yield pa.RecordBatch.from_arrays([pa.array(slot), *batch.columns], ["bucket", "vec_id", "embedding"])
 
+    shape = "bucket long, vec_id long, embedding array<double>"
+    members = vectors.mapInArrow(filed, shape)
+    # There are tables x cells ** hashes buckets at most, whatever the number of vectors.
+    counts = members.groupBy("bucket").agg(F.count("*").alias("n")).checkpoint()
+    held = np.zeros(tables * hashed.cells**hashes, np.int64)
+    for bucket, n in counts.collect():
+        held[bucket] = n
+    held = held.reshape(tables, -1)
+
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
@@ -187,6 +196,8 @@ def nearest_vectors(
                     chances = np.take_along_axis(chances, order, axis=2)
                     probed = np.cumsum(chances, axis=2) - chances < wanted
                     visited |= np.take_along_axis(probed, np.argsort(order, axis=2), axis=2)
+                # One of the vectors met may be the query itself.
+                visited |= ((visited * held).sum(axis=2) <= k)[:, :, None]
                 for table in range(tables):
                     rows, slot = np.nonzero(visited[:, table])
                     slot = slot + table * hashed.cells**hashes
@@ -194,11 +205,10 @@ def nearest_vectors(
                         [pa.array(slot), *(c.take(pa.array(rows)) for c in part.columns)], ["bucket", "vec_id", "embedding"]
                     )
 
-    shape = "bucket long, vec_id long, embedding array<double>"
-    members, probes = vectors.mapInArrow(filed, shape), queries.mapInArrow(visits, shape)
-    # There are tables x cells ** hashes buckets at most, whatever the number of vectors.
-    blocks = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    sizes = F.broadcast(blocks(members, "of_members").join(blocks(probes, "of_probes"), "bucket").checkpoint())
+    probes = queries.mapInArrow(visits, shape)
+    blocks = lambda counts, name: counts.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias(name))
+    asked = probes.groupBy("bucket").agg(F.count("*").alias("n"))
+    sizes = F.broadcast(blocks(counts, "of_members").join(blocks(asked, "of_probes"), "bucket").checkpoint())
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     keys = ["bucket", "member_block", "probe_block"]

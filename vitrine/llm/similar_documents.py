@@ -1,10 +1,9 @@
-"""Group documents whose word n-grams overlap, through a MinHash LSH forest.
+"""Group documents whose word n-grams overlap, through banded MinHash.
 
 Documents with the same n-grams are one text and are compared once. Each tree
-of the forest files a text under a path of MinHash values. Matching starts
-from whole paths, which only near copies share, and shortens them until a
-pair right at the wanted similarity would meet in some tree with the wanted
-probability. Texts that meet, directly or through others, are then compared
+files a text under one path, a hash of a fixed number of MinHash values. That
+number is the largest at which a pair right at the wanted similarity meets in
+some tree with the wanted probability. Texts that meet, directly or through others, are then compared
 with each other exactly.
 """
 

@@ -7,6 +7,8 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from vitrine.llm.license_scan import license_places
 from vitrine.llm.line_dedup import without_repeated_lines
 from vitrine.llm.mixing import source_mix
 from vitrine.llm.nearest_vectors import nearest_vectors
+from vitrine.llm.packing import packed_documents
 from vitrine.llm.secret_scan import KINDS, PATTERNS, secret_places
 from vitrine.llm.similar_documents import similar_documents
 from vitrine.llm.url_reputation import judged_urls
@@ -123,3 +126,14 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(of_kind(kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(by_form).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a digest of its token ids.
+
+    ``tokenizer`` is a tokenizer file, by default the word vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed_documents(_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

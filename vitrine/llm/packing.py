@@ -11,9 +11,11 @@ sequence by its rank among the ends of its length.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,11 @@ MOST_COMBINATIONS, SWEEPS = 20_000, 200
 MOST_PADDING = 16
 #: Ends of one length are ranked in so many parts, so that a frequent length doesn't meet in one task.
 PARTS = 1024
-#: Tokens of so many different words are kept in each Python worker.
-MOST_KEPT = 1 << 20
+#: Tokens of so many different words are kept in each Python worker (about 100 MB). The frequent ones come early.
+MOST_KEPT = 1 << 19
+STOPS = (",", ".")
+#: Words encoded at a time, as the tokenizer's own results take far more memory than the ids.
+ENCODED = 8192
 
 _PIECE = "doc_id long, start long, length int, doc_tokens long, ids binary"
 
@@ -148,43 +153,54 @@ class Plan:
             yield rows, before[at], size[at], sequence[at] + rank[rows] - first[at], offset[at]
 
 
-def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their token ids, four bytes each.
+@cache
+def _encoder(path: str, number: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids, as numbers of the numpy type ``number``.
 
     Where the tokenizer drops blanks, texts are encoded word by word and the
-    tokens of each word are kept, as most words come again and again.
+    tokens of words are kept, as most of them come again and again.
     """
+    # Spark runs a task on each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    encode = lambda texts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    apart, together = encode(["a", "b", "a b\nb a"])[:2], encode(["a b\nb a"])[0]
-    if together != b"".join([*apart, *apart[::-1]]):
-        return encode
     known: dict[str, bytes] = {}
 
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(texts), ENCODED):
+            for encoding in tokenizer.encode_batch_fast(texts[at : at + ENCODED], add_special_tokens=False):
+                yield np.array(encoding.ids, number).tobytes()
+
     def encode_words(texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({w for of_text in words for w in of_text if w not in known})
-        if len(known) + len(new) > MOST_KEPT:
-            known.clear()
-            new = list({w for of_text in words for w in of_text})
-        known.update(zip(new, encode(new), strict=True))
-        return [b"".join([known[w] for w in of_text]) for of_text in words]
-
-    return encode_words
-
-
-def _tokenized(documents: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
+        new = {w for of_text in words for w in of_text if w not in known}
+        # A word before a comma or full stop is the same word.
+        stopped = {w for w in new if w[-1:] in STOPS and w[-2:-1].isalpha()}
+        plain = list((new - stopped | {w[:-1] for w in stopped} | {*STOPS}) - known.keys())
+        surplus = [*plain, *stopped][max(MOST_KEPT - len(known), 0):]
+        known.update(zip(plain, encode(plain), strict=True))
+        known.update({w: known[w[:-1]] + known[w[-1]] for w in stopped})
+        ids = [b"".join([known[w] for w in of_text]) for of_text in words]
+        for word in surplus:
+            del known[word]
+        return ids
+
+    a, b, comma, stop, all_of_them = encode(["a", "b", *STOPS, "a b,\nb a."])
+    return encode_words if all_of_them == a + b + comma + b + a + stop else lambda texts: list(encode(texts))
+
+
+def _tokenized(documents: DataFrame, tokenizer: str, number: str, window: int, end_id: int) -> DataFrame:
     """The token ids of every document, cut at each full window."""
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], number).tobytes()
+    width = len(end)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
+        encode = _encoder(tokenizer, number)
         for batch in batches:
             for part in slices(batch, 1):
                 rows = [
-                    (doc_id, at // 4, min(window, (len(ids) - at) // 4), len(ids) // 4, ids[at : at + 4 * window])
+                    (doc_id, at // width, min(window, (len(ids) - at) // width), len(ids) // width, ids[at : at + width * window])
                     for doc_id, text in zip(part.column(0).to_pylist(), encode(part.column(1).fill_null("").to_pylist()), strict=True)
-                    for ids in [text + end] for at in range(0, len(ids), 4 * window)
+                    for ids in [text + end] for at in range(0, len(ids), width * window)
                 ]
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
                 columns = [pa.array(values, t) for values, t in zip(zip(*rows, strict=True), types, strict=True)]
@@ -205,9 +221,11 @@ def packed_documents(documents: DataFrame, tokenizer: str, window: int = 4096, e
     each other without gaps from offset 0. Only the last sequence may need
     more than ``MOST_PADDING`` tokens of padding.
     """
-    ends = _tokenized(documents, tokenizer, window, end_id).withColumn(
+    largest = max(Tokenizer.from_file(tokenizer).get_vocab_size() - 1, end_id)
+    number = "<u2" if largest < 1 << 16 else "<u4"
+    ends = _tokenized(documents, tokenizer, number, window, end_id).withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(PARTS)).cast("int")
-    )
+    ).checkpoint()
     counts = ends.groupBy("length", "part").agg(F.count("*").alias("n")).checkpoint()
     plan = Plan({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, window)
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -217,9 +235,9 @@ def packed_documents(documents: DataFrame, tokenizer: str, window: int = 4096, e
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start, ids = batch.column(1).to_numpy(), batch.column(4).to_pylist()
+            start, ids = batch.column(1).to_numpy(), [np.frombuffer(i, number).astype("<u4") for i in batch.column(4).to_pylist()]
             for rows, before, size, sequence, offset in plan.places(batch.column(2).to_numpy(), batch.column(5).to_numpy()):
-                pieces = [ids[row][4 * b : 4 * (b + n)] for row, b, n in zip(rows, before, size, strict=True)]
+                pieces = [ids[row][b : b + n].tobytes() for row, b, n in zip(rows, before, size, strict=True)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(rows)), pa.array(start[rows] + before), pa.array(size),
                     batch.column(3).take(pa.array(rows)), pa.array(sequence), pa.array(offset), pa.array(pieces, pa.binary()),

@@ -1,12 +1,17 @@
 """Group spelling variants: words that differ by one letter, and the frequent form that each of them stands for.
 
 Letters are compared in pairs. If two words differ by one edit, then of two
-disjoint pairs in one word at least one stands in the other too, at the same
-place or moved by the edit. So each word is looked up by two pairs only, its
-pivots: disjoint ones, chosen among its three rarest so that they are as rare
-as possible together. They are looked up among the three rarest pairs of the
-other words, which is enough: of two words, the one whose three pairs end
-earlier in the order of rarity finds the other by its pivots, or is found.
+disjoint pairs in one word at least one stands in the other too. So each word
+is looked up by two pairs only, its pivots: disjoint ones, chosen among its
+three rarest so that they are as rare as possible together. They are looked up
+among the three rarest pairs of the other words, which is enough: of two words,
+the one whose three pairs end earlier in the order of rarity finds the other by
+its pivots, or is found.
+
+The place of a pivot limits what may differ. Either the edit is behind the
+first pivot, and all letters up to there are equal, or it is before the second,
+and all from there on are. Of the letters on the other side half are equal too,
+and words are compared only if they agree in all of these.
 """
 
 from __future__ import annotations
@@ -53,6 +58,31 @@ def _pivots(pairs: Column) -> Column:
     return F.array_min(choices)["pivots"]
 
 
+def _keys(word: Column, at: Column, rest: Column, first: Column) -> list[Column]:
+    """What is left of a word if an edit behind the pair at ``at`` spares ``first`` letters after it, or spoils one of them.
+
+    ``rest`` is the number of letters behind the pair before the edit.
+    """
+    start = F.substring(word, F.lit(1), at + 2 + first)
+    end = F.substring(word, F.length(word) - (rest - first) + 1, rest - first)
+    return [F.xxhash64(at, start), F.xxhash64(at, F.substring(word, F.lit(1), at + 2), F.lit("-"), end)]
+
+
+def _half(rest: Column) -> Column:
+    return F.greatest(F.floor((rest - 1) / 2), F.lit(0)).cast("int")
+
+
+def _asked(word: Column, at: Column) -> Column:
+    rest = F.length(word) - at - 2
+    return F.array(*_keys(word, at, rest, _half(rest)))
+
+
+def _held(word: Column, at: Column) -> Column:
+    """The keys by which words of this length, or a letter shorter or longer, ask for this one."""
+    own = F.length(word) - at - 2
+    return F.array(*(key for by in (-1, 0, 1) for key in _keys(word, at, own + by, _half(own + by))))
+
+
 def one_edit_apart(words: DataFrame) -> DataFrame:
     """Pairs (word, near), both ways round, of distinct words of four letters or more that differ by one letter inserted, deleted or replaced."""
     length = F.length("word")
@@ -68,14 +98,17 @@ def one_edit_apart(words: DataFrame) -> DataFrame:
         places.join(frequent, "pair").groupBy("word").agg(sorted_pairs.alias("pairs"))
         .select("word", length.alias("length"), rarest.alias("rarest"), _pivots(F.slice("pairs", 1, PREFIX)).alias("pivots")).checkpoint()
     )
-    indexed = chosen.select(F.col("word").alias("near"), "length", F.explode("rarest").alias("p")).select("near", "length", "p.pair", "p.at")
-    # Before the edit places are the same; behind it they move with the length.
-    moves = F.array(*(F.struct(F.lit(by).alias("longer"), F.lit(at).alias("moved")) for by, at in [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]))
-    asked = chosen.select("word", "length", F.explode("pivots").alias("p"), moves.alias("moves")).select(
-        "word", "p.pair", "length", "p.at", F.explode("moves").alias("move")
-    ).select("word", "pair", (F.col("length") + F.col("move.longer")).alias("length"), (F.col("at") + F.col("move.moved")).alias("at"))
-    met = asked.join(indexed, ["pair", "length", "at"]).where(
-        (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
+    backwards = lambda p: F.struct((F.col("length") - p["at"] - 2).alias("at"))
+    asked = F.concat(
+        _asked(F.col("word"), F.get("pivots", F.lit(0))["at"]), _asked(F.reverse("word"), backwards(F.get("pivots", F.lit(1)))["at"])
+    )
+    held = F.flatten(F.transform("rarest", lambda p: F.concat(
+        _held(F.col("word"), p["at"]), _held(F.reverse("word"), backwards(p)["at"])
+    )))
+    met = (
+        chosen.select("word", F.explode(F.array_distinct(asked)).alias("key"))
+        .join(chosen.select(F.col("word").alias("near"), F.explode(F.array_distinct(held)).alias("key")), "key")
+        .where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     )
     both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
     return met.select(F.explode(both).alias("p")).select("p.*").distinct()

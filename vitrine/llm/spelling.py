@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import ascii_lower
+from vitrine.llm.words import ascii_lower_word
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: With one edit allowed and pairs of letters, an edit spoils two pairs at most, so three are kept.
@@ -34,7 +34,7 @@ def word_counts(documents: DataFrame, least_letters: int = 7, least_count: int =
     words = F.regexp_extract_all(F.col("text"), F.lit(LETTERS), F.lit(0))
     return (
         documents.select(F.explode(F.filter(words, lambda w: F.length(w) >= least_letters)).alias("word"))
-        .groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
+        .groupBy(ascii_lower_word(F.col("word")).alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
     )
 
 

@@ -33,6 +33,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
+def ascii_lower_word(word: Column) -> Column:
+    """The same for a single word: most have no capitals, and are told apart faster than rewritten."""
+    return F.when(F.lower(word) == word, word).otherwise(ascii_lower(word))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
     return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), F.lit(0))

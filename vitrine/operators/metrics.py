@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import calendar_day
@@ -129,3 +129,41 @@ def approx_distinct_per_group(
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(entity, lg_config_k))
              .cast("double").alias(count_col))
     )
+
+
+def return_summary(events: DataFrame, entity: str, ts: str) -> DataFrame:
+    """How many entities were seen on a day after having last been seen on an earlier one: day, previous, n.
+
+    ``previous`` is null on an entity's first day. The summary has a row for
+    each pair of days at most, however many entities there are, and tells how
+    many different ones were seen in any period: each counts on its first day
+    in the period, the one whose previous day lies before it.
+    """
+    days = entity_days(events, entity, ts)
+    before = F.lag("day").over(Window.partitionBy(entity).orderBy("day"))
+    return days.select("day", before.alias("previous")).groupBy("day", "previous").agg(F.count("*").alias("n"))
+
+
+def entities_between(summary: DataFrame, first: dt.date, last: dt.date) -> int:
+    """Different entities seen from ``first`` through ``last``, from a return summary."""
+    within = F.col("day").between(F.lit(first), F.lit(last)) & (F.col("previous").isNull() | (F.col("previous") < F.lit(first)))
+    return summary.where(within).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def entities_of_month_ranges(summary: DataFrame, first: dt.date, last: dt.date, count_col: str = "visitors") -> DataFrame:
+    """Different entities of every range of calendar months within ``first`` through ``last``: from_month, to_month and their number."""
+    month = lambda c: F.trunc(c, "month")
+    start = F.greatest(F.coalesce(F.add_months(month("previous"), 1), F.lit(first.replace(day=1))), F.lit(first.replace(day=1)))
+    # Somebody seen in a month counts in it for all ranges that begin after the month before it in which they were seen.
+    newly = (
+        summary.where(F.col("day").between(F.lit(first), F.lit(last))).select(month("day").alias("to_month"), start.alias("start"), "n")
+        .where(F.col("start") <= F.col("to_month")).groupBy("start", "to_month").agg(F.sum("n").alias("n"))
+        .select(F.explode(F.sequence("start", "to_month", F.expr("interval 1 month"))).alias("from_month"), "to_month", "n")
+        .groupBy("from_month", "to_month").agg(F.sum("n").alias("n"))
+    )
+    months = month_calendar(summary.sparkSession, first, last, "from_month")
+    ranges = months.select("from_month", F.explode(F.sequence("from_month", F.lit(last.replace(day=1)), F.expr("interval 1 month"))).alias("to_month"))
+    so_far = Window.partitionBy("from_month").orderBy("to_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.join(newly, ["from_month", "to_month"], "left").select(
+        "from_month", "to_month", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias(count_col)
+    )

@@ -13,16 +13,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators.cascade import survivors
+from vitrine.operators.metrics import entities_of_month_ranges, return_summary
 from vitrine.plans import museum_audits as a
 from vitrine.plans import museum_history as h
 from vitrine.plans import museum_queries as q
+from vitrine.plans import museum_removals as d
 from vitrine.plans import museum_reports as r
 from vitrine.plans import museum_snapshot as s
 from vitrine.plans import museum_sql as sql
 from vitrine.plans import museum_stays as t
 from vitrine.plans.museum_catalog import StoredMuseum, stored_museum
 from vitrine.plans.museum_load import MuseumLoad
-from vitrine.plans.museum_spec import LOAD_INSTANT, MUSEUM, VISIT
+from vitrine.plans.museum_spec import FIRST_DAY, LAST_DAY, LOAD_INSTANT, MUSEUM, VISIT
 from vitrine.session import new_run_id, shared_dir
 from vitrine.sources.catalog import append_accepted, create_tables, describe_tables, drop_tables
 from vitrine.sources.feeds import read_feed, stream_path
@@ -129,6 +132,12 @@ def visitors_of_every_room(spark: SparkSession, feed_dir: str) -> DataFrame:
     return q.visitors_of_every_room(m.accepted("visitor"), m.accepted("visit"), m.accepted("room"))
 
 
+def artist_full_views(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """For each artist, the visitors who have seen every room with works of theirs."""
+    m = _load(spark, feed_dir)
+    return q.artist_full_views(m.accepted("artist"), m.accepted("artwork"), m.accepted("visit"))
+
+
 def unvisited_rooms(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rooms no accepted visit entered."""
     m = _load(spark, feed_dir)
@@ -261,6 +270,13 @@ def room_visitors_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
     return r.room_visitors_approx(m.accepted("room"), m.accepted("visit"))
 
 
+def visitors_between(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store a summary of returning visitors, and count from it the different people of every range of months."""
+    path = f"{shared_dir(spark)}/vitrine/returns-{new_run_id()}"
+    return_summary(_load(spark, feed_dir).accepted("visit"), "visitor_id", "visited_at").write.parquet(path)
+    return entities_of_month_ranges(spark.read.parquet(path), FIRST_DAY, LAST_DAY)
+
+
 # Audits of the raw feeds and of a load.
 
 def audit_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -346,6 +362,26 @@ def cascade_delete(spark: SparkSession, feed_dir: str) -> DataFrame:
     return target.extra(s.apply_removals(m.store, removals, m.version, target), "deleted")
 
 
+def removal_receipts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Carry out the removal requests in order, write the surviving tables, and return a receipt for each request."""
+    m = _load(spark, feed_dir)
+    store = _fresh_store(spark)
+    version = store.new_version()
+    tables = {t: m.accepted(t) for t in MUSEUM.names}
+    removals = read_feed(spark, feed_dir, s.REMOVAL)
+
+    def settle(name: str, rows: DataFrame) -> DataFrame:
+        store.write_extra(version, f"deleted_rows/{name}", rows)
+        return store.extra(version, f"deleted_rows/{name}")
+
+    gone = d.deletion_turns(tables, removals, settle)
+    for name, rows in tables.items():
+        store.write_accepted(version, MUSEUM[name], survivors(rows, gone[name], MUSEUM[name].sequence))
+    store.write_extra(version, "receipts", d.removal_receipts(removals, tables, gone))
+    store.publish(version)
+    return store.extra(version, "receipts")
+
+
 def flagship(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run the whole load into a published snapshot, then list sculptures of African artists from it."""
     m = _load(spark, feed_dir)
@@ -464,6 +500,11 @@ def room_stay_times(spark: SparkSession, feed_dir: str) -> DataFrame:
     return t.room_stay_times(_stays(spark, feed_dir))
 
 
+def room_highlights(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How often each room held visitors longest."""
+    return t.room_highlights(t.judged_stays(read_feed(spark, feed_dir, t.STAY_FEED), read_feed(spark, feed_dir, VISIT)))
+
+
 def live_room_occupancy(spark: SparkSession, feed_dir: str, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
     """Visitors inside each room at ``as_of``, from the entry and exit feeds read as streams."""
     job = RoomOccupancyStream(spark, _stream_run(spark, "occupancy-stream"), as_of.date())
@@ -485,6 +526,13 @@ def room_visit_closures(spark: SparkSession, feed_dir: str) -> DataFrame:
     return h.room_visit_closures(read_feed(spark, feed_dir, VISIT), read_feed(spark, feed_dir, h.ROOM_STATUS))
 
 
+def room_status_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """When each room was open and closed, written as a table."""
+    path = f"{shared_dir(spark)}/vitrine/room-status-{new_run_id()}"
+    h.room_status_timeline(read_feed(spark, feed_dir, h.ROOM_STATUS)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def visitor_tariff_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Visitors sent with more than one tariff."""
     m = _load(spark, feed_dir)

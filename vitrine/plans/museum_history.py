@@ -89,6 +89,28 @@ def status_periods(statuses: DataFrame) -> DataFrame:
     )
 
 
+def room_status_timeline(statuses: DataFrame) -> DataFrame:
+    """Each room's open and closed times without overlaps or gaps: room_id, starts_at, ends_at (null: no end), status.
+
+    The status is null between two periods where none is in force.
+    """
+    by_time = Window.partitionBy("room_id").orderBy("since")
+    stretches = status_periods(statuses).select("room_id", "since", "until", "status")
+    following = F.lead("since").over(by_time)
+    gap = F.when(F.col("until") < F.col("following"), F.struct(F.col("until").alias("since"), F.lit(None).cast("string").alias("status")))
+    pieces = stretches.withColumn("following", following).withColumn(
+        "ends_at", F.when(F.col("following").isNull(), F.col("until"))
+    ).select("room_id", "ends_at", F.explode(F.array_compact(F.array(F.struct("since", "status"), gap))).alias("piece")).select(
+        "room_id", "piece.*", "ends_at"
+    )
+    changes = pieces.withColumn("before", F.lag(F.struct("status")).over(by_time)).withColumn(
+        "last_end", F.last("ends_at").over(by_time.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ).where(F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status")))
+    return changes.select(
+        "room_id", F.col("since").alias("starts_at"), F.coalesce(F.lead("since").over(by_time), F.col("last_end")).alias("ends_at"), "status"
+    )
+
+
 def room_visit_closures(visits: DataFrame, statuses: DataFrame) -> DataFrame:
     """Visits into rooms that were closed at that time, with the closure.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import calendar_day
 from vitrine.functions.prices import price_of
-from vitrine.operators.relational import divide, frequent_groups, multi_valued, rows_of_top_groups
+from vitrine.operators.relational import divide, divide_by_each, frequent_groups, multi_valued, rows_of_top_groups
 from vitrine.plans.museum_spec import TARIFF_PRICES
 
 
@@ -258,3 +258,11 @@ def artist_summary(
     for c in ("artworks", "rooms", "movements", "sculptures", "paintings"):
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     return out
+
+
+def artist_full_views(artists: DataFrame, artworks: DataFrame, visits: DataFrame) -> DataFrame:
+    """For each artist with works on show, the number of rooms they hang in and the visitors who have seen them all."""
+    views = divide_by_each(artworks, visits, "artist_id", "visitor_id", "room_id")
+    return artists.select("artist_id", "name").join(views, "artist_id").select(
+        "artist_id", "name", F.col("n_items").alias("rooms"), F.col("n_keys").alias("visitors")
+    )

@@ -112,3 +112,22 @@ def room_stay_times(stays: DataFrame) -> DataFrame:
         F.sum("n").alias("stays"), (F.sum(F.col("seconds") * F.col("n")) / F.sum("n")).alias("mean_seconds"),
         F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds"), F.max("seconds").alias("longest_seconds"),
     )
+
+
+def room_highlights(judged: DataFrame) -> DataFrame:
+    """How often each room got at least as much time as every other room of the trip.
+
+    This is ``time >= ALL (times of the trip's rooms)`` for each trip: one
+    unknown stay leaves the trip's comparison open, so the trip doesn't count,
+    nor does a trip of one room. ``judged`` holds accepted and rejected stays.
+    """
+    times = judged.where(F.col("trip_id").isNotNull()).groupBy("trip_id", "room_id").agg(
+        F.sum("seconds").alias("seconds"), F.bool_and("accepted").alias("known")
+    )
+    trips = times.groupBy("trip_id").agg(
+        F.max("seconds").alias("most"), F.bool_and("known").alias("known"), F.count("room_id").alias("rooms")
+    ).where(F.col("known") & (F.col("rooms") > 1))
+    won = F.col("seconds") == F.col("most")
+    return times.select("trip_id", "room_id", "seconds").join(trips, "trip_id").groupBy("room_id").agg(
+        F.count("*").alias("trips"), F.count_if(won).alias("wins"), (F.count_if(won) / F.count("*")).alias("share")
+    )

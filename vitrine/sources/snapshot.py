@@ -68,6 +68,10 @@ class SnapshotStore:
         rows.write.mode("errorifexists").partitionBy("accepted").parquet(
             self.table_path(version, spec.name))
 
+    def write_accepted(self, version: str, spec: TableSpec, rows: DataFrame) -> None:
+        """Write rows that are all accepted."""
+        self.write_judged(version, spec, rows.withColumns({"reasons": F.array().cast("array<string>"), "accepted": F.lit(True)}))
+
     def judged(self, version: str, spec: TableSpec) -> DataFrame:
         """Every stored row of a table with ``accepted`` and ``reasons``."""
         return self.spark.read.schema(judged_schema(spec)).parquet(self.table_path(version, spec.name))

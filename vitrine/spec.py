@@ -135,18 +135,22 @@ class Schema:
     def names(self) -> list[str]:
         return [t.name for t in self.tables]
 
-    def load_order(self) -> list[str]:
-        """Table names with every parent before its children."""
-        order: list[str] = []
+    def load_levels(self) -> list[list[str]]:
+        """Table names in levels: the parents of every table are in levels before its own."""
+        levels: list[list[str]] = []
         pending = {t.name: {r.parent for r in t.references} for t in self.tables}
         while pending:
-            ready = sorted(n for n, parents in pending.items() if parents <= set(order))
+            ready = sorted(n for n, parents in pending.items() if not parents & pending.keys())
             if not ready:
                 raise ValueError(f"reference cycle among {sorted(pending)}")
-            order.extend(ready)
+            levels.append(ready)
             for n in ready:
                 del pending[n]
-        return order
+        return levels
+
+    def load_order(self) -> list[str]:
+        """Table names with every parent before its children."""
+        return [name for level in self.load_levels() for name in level]
 
     def children(self, parent: str) -> list[tuple[TableSpec, Reference]]:
         """Every (child table, reference) pair pointing at ``parent``."""

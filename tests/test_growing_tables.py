@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from museum_feeds import feed, load_of
+from vitrine.operators.metrics import entities_between, return_summary
 from vitrine.plans.museum_deliveries import MuseumDeliveries
 from vitrine.plans.museum_spec import LOAD_INSTANT, TABLE_ORDER
 from vitrine.sources.key_index import KeyIndex
@@ -84,3 +85,13 @@ def test_deliveries_in_any_order_equal_one_load(spark, scratch):
             now, new = {seq for seq, r in want.items() if r.accepted}, {row[0] for row in brought[name]}
             assert tuple(log[name])[2:] == (len(new), len(now), len(now - accepted[name] - new), len(accepted[name] - now))
             accepted[name] = now
+
+
+def test_a_return_summary_counts_the_people_of_any_period(spark):
+    rng, start = random.Random(4), dt.date(2025, 1, 30)
+    seen = [(f"V{rng.randrange(9)}", start + dt.timedelta(days=rng.randrange(12))) for _ in range(40)]
+    rows = [(v, dt.datetime.combine(day, dt.time(12))) for v, day in seen] + [(None, dt.datetime(2025, 2, 1)), ("V1", None)]
+    summary = return_summary(spark.createDataFrame(rows, "visitor_id string, visited_at timestamp_ntz"), "visitor_id", "visited_at").cache()
+    for first, last in [(0, 11), (3, 3), (2, 7), (9, 11), (40, 50)]:
+        first, last = start + dt.timedelta(days=first), start + dt.timedelta(days=last)
+        assert entities_between(summary, first, last) == len({v for v, day in seen if first <= day <= last})

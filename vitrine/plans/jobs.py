@@ -10,8 +10,10 @@ function returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.cascade import survivors
 from vitrine.operators.metrics import entities_of_month_ranges, return_summary
@@ -25,9 +27,12 @@ from vitrine.plans import museum_sql as sql
 from vitrine.plans import museum_stays as t
 from vitrine.plans.museum_catalog import StoredMuseum, stored_museum
 from vitrine.plans.museum_load import MuseumLoad
+from vitrine.plans.museum_repairs import repaired_feeds
+from vitrine.plans.museum_script import insert_statements, write_script
 from vitrine.plans.museum_spec import FIRST_DAY, LAST_DAY, LOAD_INSTANT, MUSEUM, VISIT
 from vitrine.session import new_run_id, shared_dir
 from vitrine.sources.catalog import append_accepted, create_tables, describe_tables, drop_tables
+from vitrine.sources.deletion_marks import MarkedSnapshot
 from vitrine.sources.feeds import read_feed, stream_path
 from vitrine.sources.keyed_table import KeyedTable
 from vitrine.sources.snapshot import SnapshotStore
@@ -382,6 +387,44 @@ def removal_receipts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return store.extra(version, "receipts")
 
 
+def marked_removals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Carry out the removal requests without rewriting a table, and count what each table lost and still holds."""
+    m = _load(spark, feed_dir)
+    marked = MarkedSnapshot(m.store, m.version, MUSEUM, f"{shared_dir(spark)}/vitrine/marks-{new_run_id()}")
+    marked.create()
+    marked.delete("requests", s.requested_keys(read_feed(spark, feed_dir, s.REMOVAL)))
+    rows = lambda name, kind, df: df.select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"))
+    found = [rows(t, kind, df) for t in MUSEUM.names for kind, df in (("deleted", marked.deleted(t)), ("left", marked.accepted(t)))]
+    return reduce(DataFrame.unionByName, found).groupBy("table_name").agg(
+        F.count_if(F.col("kind") == "deleted").alias("deleted_rows"), F.count_if(F.col("kind") == "left").alias("rows_left")
+    )
+
+
+def repaired_load(spark: SparkSession, feed_dir: str, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+    """Load the feeds with corrected case and spaces into a new snapshot; returns each correction and whether its row was accepted."""
+    store = _fresh_store(spark)
+
+    def settle(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{store.root}/corrections/{name}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    feeds, corrected = repaired_feeds(_feeds(spark, feed_dir), settle)
+    version = s.build_snapshot(store, feeds, as_of)
+    verdicts = reduce(DataFrame.unionByName, (
+        store.judged(version, MUSEUM[t]).select(F.lit(t).alias("table_name"), "seq", "accepted") for t in MUSEUM.names
+    ))
+    return corrected.join(verdicts, ["table_name", "seq"]).select(*corrected.columns, "accepted")
+
+
+def export_insert_script(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the accepted tables as an SQL script, and return its statements."""
+    m = _load(spark, feed_dir)
+    statements = insert_statements({t: m.accepted(t) for t in MUSEUM.names})
+    write_script(statements, f"{shared_dir(spark)}/vitrine/script-{new_run_id()}")
+    return statements
+
+
 def flagship(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run the whole load into a published snapshot, then list sculptures of African artists from it."""
     m = _load(spark, feed_dir)
@@ -500,6 +543,16 @@ def room_stay_times(spark: SparkSession, feed_dir: str) -> DataFrame:
     return t.room_stay_times(_stays(spark, feed_dir))
 
 
+def visitor_cohorts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many visitors come back, by the month of their first trip."""
+    return t.visitor_cohorts(museum_trips(spark, feed_dir))
+
+
+def rooms_seen_together(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sets of rooms that at least one in 200 trips includes."""
+    return t.rooms_seen_together(_stays(spark, feed_dir))
+
+
 def room_highlights(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How often each room held visitors longest."""
     return t.room_highlights(t.judged_stays(read_feed(spark, feed_dir, t.STAY_FEED), read_feed(spark, feed_dir, VISIT)))

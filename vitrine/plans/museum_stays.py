@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,3 +132,37 @@ def room_highlights(judged: DataFrame) -> DataFrame:
     return times.select("trip_id", "room_id", "seconds").join(trips, "trip_id").groupBy("room_id").agg(
         F.count("*").alias("trips"), F.count_if(won).alias("wins"), (F.count_if(won) / F.count("*")).alias("share")
     )
+
+
+def visitor_cohorts(trips: DataFrame) -> DataFrame:
+    """How many visitors of each first month came again, by the number of months between.
+
+    Trips of one visitor and month count once, so no visitor has more rows
+    than the museum has months.
+    """
+    months = trips.select("visitor_id", F.trunc("started_at", "month").alias("month")).distinct()
+    came = months.withColumn("cohort", F.min("month").over(Window.partitionBy("visitor_id")))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = came.groupBy("cohort", later.alias("months_later")).agg(F.count("*").alias("visitors"))
+    # The first month has every visitor of its cohort.
+    return counts.withColumn("share", F.col("visitors") / F.max("visitors").over(Window.partitionBy("cohort")))
+
+
+def rooms_seen_together(stays: DataFrame, one_in: int = 200) -> DataFrame:
+    """Sets of two or more rooms that at least one in ``one_in`` trips includes, with their lift.
+
+    ``lift`` compares the share of trips with the one expected if visitors
+    chose each room regardless of the others.
+    """
+    trips = stays.groupBy("trip_id").agg(F.collect_set("room_id").alias("rooms")).select("rooms").checkpoint()
+    total = trips.count()
+    # The bound is taken exactly below; the miner's own one is rounded.
+    sets = FPGrowth(itemsCol="rooms", minSupport=0.999 / one_in).fit(trips).freqItemsets.select(
+        F.array_sort("items").alias("rooms"), F.col("freq").alias("trips")
+    ).where(F.col("trips") * one_in >= total).checkpoint()
+    single = sets.where(F.size("rooms") == 1).select(F.get("rooms", F.lit(0)).alias("room"), (F.col("trips") / total).alias("own"))
+    return (
+        sets.where(F.size("rooms") > 1).select("rooms", "trips", F.explode("rooms").alias("room")).join(single, "room")
+        .groupBy("rooms", "trips").agg(F.product("own").alias("by_chance"))
+        .select("rooms", "trips", (F.col("trips") / total).alias("share"), (F.col("trips") / total / F.col("by_chance")).alias("lift"))
+    )

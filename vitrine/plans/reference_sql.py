@@ -13,7 +13,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 _PREFIX, _STAYS = "museum_accepted", "museum_stays"
 #: Queries whose SQL also needs the judged stays.
-_OVER_STAYS = ("load_stays", "museum_trips", "room_peak_occupancy", "room_transitions", "room_stay_times", "room_highlights")
+_OVER_STAYS = (
+    "load_stays", "museum_trips", "room_peak_occupancy", "room_transitions", "room_stay_times", "room_highlights",
+    "visitor_cohorts",
+)
 
 
 def reference_names() -> list[str]:

@@ -37,3 +37,14 @@ def test_random_tokens_are_told_from_others(spark):
     found = {r.doc_id for r in got if r.secrets}
     assert all(KINDS[s.kind] == "random" for r in got for s in r.secrets)
     assert sum(i % 2 for i in found) >= 180 and sum(1 - i % 2 for i in found) <= 10
+
+
+def test_a_log_full_of_tokens_is_read_in_one_pass(spark):
+    rng = random.Random(3)
+    token = lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=24)) + "7a"
+    text = " ".join(f"é{token()} token={i:08d}" for i in range(60_000))
+    secrets = secret_places(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().secrets
+    known = [tuple(s) for s in secrets if s.kind == 0]
+    assert known == [s for s in by_form(text) if s[1] == 0] and len(known) == 60_000
+    tokens = [text[s.start:s.end] for s in secrets if s.kind == 3]
+    assert len(tokens) > 54_000 and all(len(t) == 26 and t.endswith("7a") for t in tokens)

@@ -3,8 +3,8 @@
 # The rows below are made up for the tests; their dirty values (padding, wrong case,
 # impossible dates, unknown keys) are deliberate.
 
-from vitrine.operators.relational import compare_all, divide, multi_valued, rank_descending, \
-    rows_of_top_groups
+from vitrine.operators.relational import compare_all, divide, divide_by_each, multi_valued, \
+    rank_descending, rows_of_top_groups
 from vitrine.plans import museum_queries as q
 
 
@@ -82,3 +82,21 @@ def test_rows_with_max_both_ways(spark):
     df = _df(spark, [("a", 3), ("b", 7), ("c", 7), ("d", None)], "k string, v long")
     for few in (False, True):
         assert sorted(r["k"] for r in rows_with_max(df, "v", few).collect()) == ["b", "c"]
+
+
+def test_divide_by_each_matches_brute_force_in_groups_of_any_size(spark, monkeypatch):
+    import random
+
+    from vitrine.operators import relational
+
+    # Small groups, so that the keys of one item are dealt over several of them.
+    monkeypatch.setattr(relational, "KEYS_TOGETHER", 7)
+    rng = random.Random(5)
+    needs = [(f"G{rng.randrange(30)}", f"R{rng.randrange(9)}") for _ in range(70)] + [("G1", None), ("G99", "R99"), (None, "R1")]
+    has = [(f"V{rng.randrange(60)}", f"R{rng.randrange(8)}") for _ in range(300)] + [(None, "R1"), ("V1", None)]
+    views = divide_by_each(_df(spark, needs, "g string, r string"), _df(spark, has, "v string, r string"), "g", "v", "r")
+    sets = lambda rows: {k: {r for key, r in rows if key == k and r} for k, r in rows if k and r}
+    want = {g: (len(rooms), sum(rooms <= seen for seen in sets(has).values())) for g, rooms in sets(needs).items()}
+    assert {r.g: (r.n_items, r.n_keys) for r in views.collect()} == want
+    # No pair of a key and a set becomes a row of a join.
+    assert "array_except" not in views._jdf.queryExecution().executedPlan().toString()

@@ -1 +1,11 @@
-"""Generic DataFrame operators: rule judging, relational algebra, metrics, audits, cascades."""
+"""Generic DataFrame operators: rule judging, relational algebra, metrics, audits, cascades.
+
+Functions that run inside tasks travel with the job, so executors need numpy
+and pyarrow but not this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -55,6 +55,8 @@ def test_visit_stream_equals_batch_load_across_restarts(spark, scratch):
     want = {r["seq"]: list(r["reasons"]) for r in want_df.collect()}
     assert got == want
     assert got[5] == ["primary_key"] and got[6] == ["room_closed"] and got[9] == ["foreign_key"]
+    # What has been seen lies in tables, so memory does not grow with the feed.
+    assert job.judged().count() == len(want) and not os.path.exists(f"{ck}/state")
 
 
 def test_daily_and_room_streams_count_late_rows_once(spark, scratch):
@@ -66,6 +68,7 @@ def test_daily_and_room_streams_count_late_rows_once(spark, scratch):
         _write_part(spark, src, i)
         daily.start(f"{src}/*", f"{scratch}/ck_daily").awaitTermination()
         rooms.start(f"{src}/*", f"{scratch}/ck_rooms").awaitTermination()
+    assert not os.path.exists(f"{scratch}/ck_daily/state") and not os.path.exists(f"{scratch}/ck_rooms/state")
     got = {r["day"]: (r["visitors"], r["revenue"]) for r in daily.current().collect()}
     d = T.date()
     # On the first day: V1 pays 12, V2 (a child) and V9 (unknown) pay 0; V2's second

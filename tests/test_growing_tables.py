@@ -50,6 +50,14 @@ def test_small_batches_open_few_buckets_of_a_long_history(spark, scratch):
     assert shares[0] > shares[1] > shares[2] > 0 and shares[2] < 0.15
 
 
+def test_a_large_first_batch_is_dealt_over_as_many_buckets_as_it_needs(spark, scratch):
+    index = KeyIndex(spark, scratch + "/keys", T.StructType.fromDDL("visitor_id string").fields, keys_per_bucket=100)
+    index.create()
+    index.add(0, spark.range(1500).select(F.concat(F.lit("V"), "id").alias("visitor_id")))
+    written = spark.read.parquet(scratch + "/keys/keys").groupBy("buckets").agg(F.count("*").alias("keys"), F.countDistinct("bucket").alias("used"))
+    assert [tuple(r) for r in written.collect()] == [(16, 1500, 16)]
+
+
 MUSEUM_ROWS = {
     "room": [(1, "A", "x", "OUVERTE"), (2, "B", "x", "FERMEE"), (5, "B", "x", "OUVERTE"), (6, "C", None, "FERMEE")],
     "movement": [(1, "M", "p"), (2, "N", "p")],

@@ -63,6 +63,18 @@ def test_lines_that_differ_from_the_first_of_their_key_are_compared(spark):
     assert {r.doc_id for r in rows if r.removed_lines} == set(range(1000, 1030))
 
 
+def test_every_line_of_a_large_key_is_compared(spark):
+    # Made-up lines that share nearly all their words, but for one so long that only two of them are near each other.
+    rng = random.Random(9)
+    word = lambda k: "".join(rng.choices("abcdefgh", k=k))
+    shared, docs = " ".join(word(6) for _ in range(24)), []
+    for i in range(60):
+        own = word(150)
+        docs += [(i, f"{shared} {own}"), (1000 + i, f"{shared} {own}x")]
+    rows = without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows if r.removed_lines} == set(range(1000, 1060))
+
+
 def test_long_lines_with_a_frequent_word_are_found(spark):
     rng = random.Random(5)
     docs = []

@@ -4,9 +4,8 @@ Lines are compared in lower case and with single blanks. Equal lines are
 grouped first. Each distinct line then gets a sketch of all its words: sixteen
 MinHash values, for which a word counts the more the longer it is. Lines that
 agree in four values of a set meet. Of the lines that meet, each is compared by
-edit distance with one, then with a few of those not yet connected with it, so
-that the work grows with the number of lines. Of each connected group only the
-first occurrence stays.
+edit distance with one, then with all of those not yet connected with it. Of
+each connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ ROWS, LANE_BITS = 4, 16
 CLASSES = 4
 #: Lines that meet are compared if they seem to agree in so many of the sixteen values.
 LEAST_AGREED = 7
-#: Of the lines with one key so many are compared with all others that they are not connected with, beyond the first.
-NEW_HUBS = 3
+#: About so many lines of a key are compared with all its others in one task.
+DEALT = 1000
 #: Shorter lines are only removed if they are equal.
 LEAST_WORDS = 5
 #: Keys shared by several lines, and places of lines, are sent to every executor up to this number (24 to 40 MB), else joined by shuffle.
@@ -207,16 +206,21 @@ def _links(documents: DataFrame, distinct: DataFrame, similarity: float) -> Data
     compared = _comparable(with_hub, similarity).checkpoint()
     links = _linked(documents, distinct, compared, similarity)
 
-    # Lines of one key that the hub has not connected are compared with a few new hubs, which are lines of different parts.
+    # Lines of one key that the hub has not connected are all compared with each other. Most are in one part, and those
+    # of the others are compared with every line, so that lines which are connected already are not paired.
     parts = connected_components(links).select(F.col("node").alias("line"), "component")
     met = met.select("key", F.col("at.line").alias("line"), "at").join(parts, "line", "left").select(
         "key", "at", F.coalesce("component", "line").alias("part")
     )
-    several = met.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(F.col("low") != F.col("high"))
-    met = met.join(several.select("key"), "key").checkpoint()
-    drawn = lambda i: F.min_by(F.struct("part", "at"), F.struct(F.xxhash64(F.lit(i), "part"), "at.line"))
-    hubs = met.groupBy("key").agg(F.array_distinct(F.array(*map(drawn, range(NEW_HUBS)))).alias("hubs")).select("key", F.explode("hubs").alias("hub"))
-    across = met.join(hubs, "key").where(F.col("part") != F.col("hub.part")).select(F.col("at").alias("one"), F.col("hub.at").alias("two"))
+    largest = met.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max_by("part", F.struct("n", "part")).alias("largest"), (F.sum("n") - F.max("n")).alias("others")
+    ).where(F.col("others") > 0).select("key", "largest", F.floor(F.col("others") / DEALT).alias("last"))
+    met = met.join(largest, "key").checkpoint()
+    others = met.where(F.col("part") != F.col("largest")).select(
+        "key", F.pmod(F.xxhash64("at.line"), F.col("last") + 1).alias("dealt"), F.col("part").alias("own"), F.col("at").alias("one")
+    )
+    every = met.select("key", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("dealt"), "part", F.col("at").alias("two"))
+    across = others.join(every, ["key", "dealt"]).where(F.col("own") != F.col("part")).select("one", "two")
     across = _comparable(across, similarity).join(compared, ["line", "other"], "left_anti")
     return links.unionByName(_linked(documents, distinct, across, similarity))
 

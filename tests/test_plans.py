@@ -119,3 +119,14 @@ def test_hot_reference_is_split_by_adaptive_execution(spark):
     pairs = {("V0" if i % 3 == 0 else f"V{i % 5000}", f"SAL{i % 7}") for i in range(n)}
     assert sum(1 for r in rows if r["accepted"]) == len(pairs)
     assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
+
+
+def test_references_are_sorted_by_number(spark):
+    # In a join that sorts, comparing structs or texts takes most of the time.
+    from vitrine.operators.lookup import lookup
+
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None)], "seq long, ref string")
+    parents = spark.createDataFrame([("a", 7), (None, 8)], "id string, size int")
+    found = lookup(rows, "ref", parents.hint("merge"), "id", "seq")
+    assert sorted(found.collect()) == [(1, "a", 7), (2, None, None), (3, "b", None), (4, None, None)]
+    assert "Sort [__lookup_ref" in _plan(found) and "struct" not in _plan(found)

@@ -130,3 +130,19 @@ def test_references_are_sorted_by_number(spark):
     found = lookup(rows, "ref", parents.hint("merge"), "id", "seq")
     assert sorted(found.collect()) == [(1, "a", 7), (2, None, None), (3, "b", None), (4, None, None)]
     assert "Sort [__lookup_ref" in _plan(found) and "struct" not in _plan(found)
+
+
+def test_small_distinct_counts_copy_and_shuffle_no_rows(spark):
+    # Made-up visits: rooms and days are counted once each, whatever comes twice.
+    from vitrine.plans.museum_queries import visitor_history
+    from vitrine.plans.museum_stays import museum_trips
+
+    visits = spark.sql("""SELECT * FROM VALUES ('V1', 'A', timestamp_ntz'2024-01-01 10:00'), ('V1', 'A', timestamp_ntz'2024-01-02 10:00'),
+        ('V1', 'B', timestamp_ntz'2024-01-02 11:00') AS t(visitor_id, room_id, visited_at)""")
+    history = visitor_history(spark.sql("SELECT 'V1' AS visitor_id, 'NORMAL' AS tariff"), visits)
+    assert [(r.entries, r.rooms, r.days, r.paid) for r in history.collect()] == [(3, 2, 2, 24)]
+    assert "Expand" not in _plan(history)
+    stays = visits.selectExpr("1 AS trip_id", "1L AS seq", "*", "visited_at AS entered_at", "visited_at AS left_at", "60 AS seconds")
+    trips = museum_trips(stays.repartition(2))
+    assert _plan(trips).count("Exchange hashpartitioning") == 1
+    assert [(r.stays, r.rooms) for r in trips.collect()] == [(3, 2)]

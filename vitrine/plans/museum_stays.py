@@ -55,12 +55,15 @@ def accepted_stays(stays: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def museum_trips(stays: DataFrame) -> DataFrame:
-    """One row per trip: who, from when to when, and the rooms seen. The first stay names the visitor."""
+    """One row per trip: who, from when to when, and the rooms seen. The first stay names the visitor.
+
+    A trip's rooms are few, so they are collected as a set, which takes one shuffle where a distinct count takes two.
+    """
     return (
         stays.groupBy("trip_id").agg(
             F.min(F.struct("entered_at", "seq", "visitor_id")).alias("first"),
             F.max("left_at").alias("ended_at"), F.count("*").alias("stays"),
-            F.count_distinct("room_id").alias("rooms"), F.sum("seconds").alias("seconds_in_rooms"),
+            F.size(F.collect_set("room_id")).cast("long").alias("rooms"), F.sum("seconds").alias("seconds_in_rooms"),
         )
         .select(
             "trip_id", "first.visitor_id", F.col("first.entered_at").alias("started_at"), "ended_at",

@@ -146,3 +146,14 @@ def test_small_distinct_counts_copy_and_shuffle_no_rows(spark):
     trips = museum_trips(stays.repartition(2))
     assert _plan(trips).count("Exchange hashpartitioning") == 1
     assert [(r.stays, r.rooms) for r in trips.collect()] == [(3, 2)]
+
+
+def test_attendance_shuffles_rooms_and_days_not_visits(spark):
+    # Made-up accepted visits: a visitor enters each room once.
+    from vitrine.plans.museum_reports import room_daily_attendance
+
+    visits = spark.range(1000).selectExpr(
+        "id AS seq", "concat('V', id % 500) AS visitor_id", "if(id < 500, 'A', 'B') AS room_id", "timestamp_ntz'2024-01-01 10:00' AS visited_at")
+    counted = room_daily_attendance(visits.repartition(3))
+    assert _plan(counted).count("Exchange hashpartitioning") == 1
+    assert sorted((r.room_id, r.visitors) for r in counted.collect()) == [("A", 500), ("B", 500)]

@@ -129,11 +129,13 @@ def busiest_days_with_ties(visits: DataFrame, visitors: DataFrame, days: DataFra
 
 
 def room_daily_attendance(visits: DataFrame) -> DataFrame:
-    """Distinct visitors per room and day with visits."""
-    per_day = visits.select("room_id", "visitor_id", calendar_day("visited_at").alias("day"))
-    return distinct_per_group(per_day, ["room_id", "day"], "visitor_id").select(
-        "room_id", "day", F.col("visitors").cast("bigint")
-    )
+    """Distinct visitors per room and day with visits.
+
+    Visitor and room are the key of accepted visits, so no visitor comes twice
+    in a group and a plain count is exact. It shuffles a row for each room and
+    day, not one for each visit.
+    """
+    return visits.groupBy("room_id", calendar_day("visited_at").alias("day")).agg(F.count("visitor_id").alias("visitors"))
 
 
 def room_attendance_ranking(rooms: DataFrame, visits: DataFrame) -> DataFrame:

@@ -100,3 +100,13 @@ def test_divide_by_each_matches_brute_force_in_groups_of_any_size(spark, monkeyp
     assert {r.g: (r.n_items, r.n_keys) for r in views.collect()} == want
     # No pair of a key and a set becomes a row of a join.
     assert "array_except" not in views._jdf.queryExecution().executedPlan().toString()
+
+
+def test_divide_neither_shuffles_pairs_by_item_nor_keeps_sets_of_them(spark):
+    visitors = _df(spark, [("V1", "NORMAL"), ("V2", "ENFANT")], "visitor_id string, tariff string")
+    visits = _df(spark, [("V1", "R1"), ("V2", "R1"), ("V1", "R2")], "visitor_id string, room_id string").repartition(2)
+    found = q.visitors_of_all_rooms(visitors, visits)
+    assert [r[0] for r in found.collect()] == ["V1"]
+    # A distinct count would first group by visitor and room, and a join would put all visits of a room in one task.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan and "LeftSemi" not in plan

@@ -114,3 +114,20 @@ def test_the_report_can_be_read_as_it_stood(spark, scratch):
         (1, day, 0, 0, 1, price), (3, day, 1, price, 2, price), (3, next_day, 0, 0, 1, 0),
     ]
     assert sorted(tuple(r) for r in report.as_of(2).collect()) == [(day, 1, price)]
+
+
+def test_each_table_of_a_script_is_written_from_its_own_rows(spark, scratch):
+    # Made-up tables with one row each.
+    from vitrine.plans.museum_script import insert_statements, script_parts, write_script
+    from vitrine.plans.museum_spec import MUSEUM
+
+    tables = {t.name: spark.createDataFrame([], t.stored_schema) for t in MUSEUM.tables}
+    tables["room"] = spark.createDataFrame([(1, "R1", None, "OUVERTE")], MUSEUM["room"].stored_schema)
+    tables["visitor"] = spark.createDataFrame([(1, "V1", "NORMAL")], MUSEUM["visitor"].stored_schema)
+    statements = insert_statements(tables)
+    parts = script_parts(statements)
+    assert sorted(parts)[0] == "part=1-room" and len(parts) == 8
+    assert "Union" not in parts["part=4-visitor"]._jdf.queryExecution().optimizedPlan().toString()
+    write_script(statements, f"{scratch}/script")
+    written = {r.part: r.value for r in spark.read.text(f"{scratch}/script").collect()}
+    assert written == {"1-room": "INSERT INTO SALLE VALUES ('R1', NULL, 'OUVERTE');", "4-visitor": "INSERT INTO VISITEUR VALUES ('V1', 'NORMAL');"}

@@ -43,8 +43,19 @@ def insert_statements(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(of_table, TABLE_ORDER))
 
 
+def script_parts(statements: DataFrame) -> dict[str, DataFrame]:
+    """The statements of each table, by the name of its folder; parents come before children in the names' order."""
+    return {
+        f"part={place}-{name}": statements.where(F.col("table_name") == name).select(F.col("statement").alias("value"))
+        for place, name in enumerate(TABLE_ORDER, 1)
+    }
+
+
 def write_script(statements: DataFrame, path: str) -> None:
-    """Write the statements as text. In the order of their folders' names, parents come before children."""
-    place = F.array_position(F.array(*map(F.lit, TABLE_ORDER)), F.col("table_name"))
-    part = F.concat(place.cast("string"), F.lit("-"), F.col("table_name"))
-    statements.select(F.col("statement").alias("value"), part.alias("part")).write.partitionBy("part").text(path)
+    """Write the statements as text, a folder for each table.
+
+    Tables are written one by one, so statements go straight to their file. One
+    write of all folders would sort every task's statements by folder first.
+    """
+    for folder, rows in script_parts(statements).items():
+        rows.write.text(f"{path}/{folder}")
